@@ -27,11 +27,16 @@ STATE_KEYS = ("states", "year", "quarter")
 DISTRICT_KEYS = ("states", "district", "year", "quarter")
 
 
-def _period_filter(year: int | None = None, quarter: int | None = None) -> Column | None:
+def _value(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
+
+
+def _period_filter(year=None, quarter=None) -> Column | None:
+    """Equality on year and quarter; each may be a number or a Column."""
     cond = None
     for name, value in (("year", year), ("quarter", quarter)):
         if value is not None:
-            c = F.col(name) == F.lit(int(value))
+            c = F.col(name) == (value if isinstance(value, Column) else F.lit(int(value)))
             cond = c if cond is None else cond & c
     return cond
 
@@ -43,9 +48,10 @@ def _where(df: DataFrame, cond: Column | None) -> DataFrame:
 class PaymentsModel:
     """The cleaned extracts of one source and the joined tables over them."""
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str | None = None, extracts=None):
+        """Over the raw extracts under `source`, or any object with `clean(name)`."""
         self.spark = spark
-        self.extracts = Extracts(spark, source)
+        self.extracts = extracts if extracts is not None else Extracts(spark, source)
 
     # -- cleaned extracts -------------------------------------------------
     def state_trans(self) -> DataFrame:
@@ -87,27 +93,30 @@ class PaymentsModel:
         self,
         by: Sequence[str],
         sums: Mapping[str, str],
-        year: int | None = None,
-        quarter: int | None = None,
-        trans_type: str | None = None,
-        brand: str | None = None,
+        year: int | Column | None = None,
+        quarter: int | Column | None = None,
+        trans_type: str | Column | None = None,
+        brand: str | Column | None = None,
     ) -> DataFrame:
-        """Grouped sums over ST, optionally for one period slice, type or brand."""
+        """Grouped sums over ST, optionally for one period slice, type or brand.
+
+        Slice values may be literals or Columns such as scalar subqueries.
+        """
         period = _period_filter(year, quarter)
         trans = _where(self.state_trans(), period)
         users = _where(self.state_users(), period)
         if trans_type is not None:
-            trans = trans.where(F.col("trans_type") == F.lit(trans_type))
+            trans = trans.where(F.col("trans_type") == _value(trans_type))
         if brand is not None:
-            users = users.where(F.col("brand") == F.lit(brand))
+            users = users.where(F.col("brand") == _value(brand))
         return paired_sums(trans, users, STATE_KEYS, by, sums)
 
     def district_totals(
         self,
         by: Sequence[str],
         sums: Mapping[str, str],
-        year: int | None = None,
-        quarter: int | None = None,
+        year: int | Column | None = None,
+        quarter: int | Column | None = None,
     ) -> DataFrame:
         """Grouped sums over DT, optionally for one year or period."""
         period = _period_filter(year, quarter)

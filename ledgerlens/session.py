@@ -38,19 +38,6 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return spark.sparkContext.getConf().get(key, None)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir.
-
-    Jobs that cut lineage or keep stream progress write below it. Raises when
-    the setting is absent: a machine-local default would not survive the loss
-    of an executor on a cluster.
-    """
-    root = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    return root.rstrip("/")
-
-
 def store_root(spark: SparkSession) -> str:
     """Root folder of the stored tables: `spark.ledgerlens.store`, else the warehouse."""
     root = _conf(spark, STORE_CONF)
@@ -69,3 +56,19 @@ def source_store(spark: SparkSession, source: str, store: str | None = None) ->
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     tail = source.rstrip("/").rsplit("/", 1)[-1] or "source"
     return f"{root}/{tail}-{digest}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Makes reliable checkpoints go to the shared checkpoint folder.
+
+    Uses spark.checkpoint.dir when the session names one; otherwise a
+    `_checkpoints` folder under the store root, which lives on the same shared
+    storage as the tables.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = _conf(spark, "spark.checkpoint.dir") or f"{store_root(spark)}/_checkpoints"
+    sc.setCheckpointDir(root)
+    return root
