@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -25,6 +26,10 @@ def duck(source: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if pd.isna(v) if not isinstance(v, (list, tuple, dict)) else False:
