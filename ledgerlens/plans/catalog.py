@@ -258,6 +258,13 @@ def district_quarterly(spark: SparkSession, source: str) -> DataFrame:
     return out.orderBy("states", "district", "year", "quarter")
 
 
+def district_yoy_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Yearly transactions per district with growth against the previous calendar year."""
+    yearly = _model(spark, source).district_totals(["states", "district", "year"], TXN)
+    out = calendar_growth(yearly, ["states", "district"], "year", "total_transactions", "yoy_growth")
+    return out.orderBy("states", "district", "year")
+
+
 def district_yearly_top(spark: SparkSession, source: str, k: int = 100) -> DataFrame:
     """The k district-years with the largest amounts, latest year first."""
     out = _model(spark, source).district_totals(["states", "district", "year"], TXN_AMT)

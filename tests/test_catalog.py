@@ -41,6 +41,7 @@ CASES = {
     "district_yearly_amount": sql.DISTRICT_YEARLY_AMOUNT_SQL,
     "district_quarterly": sql.DISTRICT_QUARTERLY_SQL,
     "district_yearly_top": sql.DISTRICT_YEARLY_TOP_SQL,
+    "district_yoy_calendar": sql.DISTRICT_YOY_CALENDAR_SQL,
     "top_districts_count": sql.TOP_DISTRICTS_COUNT_SQL,
     "top_districts_amount": sql.TOP_DISTRICTS_AMOUNT_SQL,
     "top_districts_users": sql.TOP_DISTRICTS_USERS_SQL,
