@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() removes: ASCII blanks and separators,
 # NEL, no-break space and the Unicode space characters.
-_BLANK = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+BLANK_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_BLANKS = rf"^{_BLANK}+|{_BLANK}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,7 +20,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Removes leading and trailing white space, Unicode blanks included."""
-    return F.regexp_replace(_col(c), _EDGE_BLANKS, "")
+    return F.btrim(_col(c), F.lit(BLANK_CHARS))
 
 
 def clean_name(c: Column | str) -> Column:

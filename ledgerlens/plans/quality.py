@@ -22,7 +22,7 @@ from ledgerlens.operators.quality import (
     missing,
 )
 from ledgerlens.schemas import BUSINESS_KEYS, EXTRACT_NAMES, MEASURES
-from ledgerlens.sources.extracts import Extracts
+from ledgerlens.sources.extracts import Extracts, read_extract
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -122,6 +122,6 @@ def sample_rows(spark: SparkSession, source: str, n: int = 5, seed: int | None =
     Each task keeps only its n best random keys, so the draw costs one pass.
     The same seed and input give the same rows.
     """
-    df = Extracts(spark, source).raw(table)
+    df = read_extract(spark, source, table, balance=False)
     key = F.rand(seed) if seed is not None else F.rand()
     return df.withColumn("_draw", key).orderBy("_draw").limit(n).drop("_draw")

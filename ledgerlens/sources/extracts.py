@@ -50,8 +50,26 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return bind_by_name(raw, schema)
 
 
-def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One raw extract, typed by its declared schema; fails when it is missing."""
+def balance_splits(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one large row group is read by a single task; every
+    per-row step after it (cleaning, partial aggregation, encoding) would run
+    on one core. Such a scan is redistributed round-robin over all cores.
+    Inputs with enough splits, as at scale, are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_extract(spark: SparkSession, source: str, name: str, balance: bool = True) -> DataFrame:
+    """One raw extract, typed by its declared schema; fails when it is missing.
+
+    `balance=False` keeps the file's own row order within each split, which a
+    seeded random draw needs to be repeatable.
+    """
     schema = EXTRACT_SCHEMAS[name]
     base = source.rstrip("/")
     try:
@@ -59,10 +77,11 @@ def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
         # such as an index, are never read.
         df = spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
         df.schema  # resolves the path now so a missing extract fails here
-        return df
+        return balance_splits(df) if balance else df
     except AnalysisException as parquet_error:
         try:
-            return read_csv_extract(spark, f"{base}/{name}.csv", schema)
+            df = read_csv_extract(spark, f"{base}/{name}.csv", schema)
+            return balance_splits(df) if balance else df
         except AnalysisException:
             raise FileNotFoundError(f"extract {name!r} not found under {source}") from parquet_error
 
