@@ -51,8 +51,12 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def profile_extracts(spark: SparkSession, source: str) -> DataFrame:
-    """Profile of every column of the six extracts as stored."""
-    extracts = Extracts(spark, source)
+    """Profile of every column of the six extracts as stored.
+
+    Light per-row work (null checks, one aggregation per table), so the
+    scans are used as they are split.
+    """
+    extracts = Extracts(spark, source, balance=False)
     return _union([profile_table(n, extracts.raw(n)) for n in EXTRACT_NAMES])
 
 
@@ -77,9 +81,10 @@ def extract_outlier_audit(spark: SparkSession, source: str, k: float = 1.5) -> D
     """Exact interquartile fences and outlier counts for every measure of every extract.
 
     Reports both the standard upper fence (q3 + k iqr) and the original
-    rule's (q3 - k iqr), with their outlier counts; removes nothing.
+    rule's (q3 - k iqr), with their outlier counts; removes nothing. The
+    values go straight into a range shuffle, so the scans are used as split.
     """
-    extracts = Extracts(spark, source)
+    extracts = Extracts(spark, source, balance=False)
     values = long_values(extracts.all_raw(), MEASURES)
     quartiles = exact_quantiles(values, {"q1": 0.25, "q3": 0.75})
     fences = iqr_fences(quartiles, k)
@@ -102,7 +107,7 @@ def approx_outlier_fences(spark: SparkSession, source: str, k: float = 1.5, accu
     Quartiles are column values within n / accuracy ranks of the exact ones;
     fences and counts follow exactly from them.
     """
-    extracts = Extracts(spark, source)
+    extracts = Extracts(spark, source, balance=False)
     values = long_values({n: extracts.raw(n) for n in DISTRICT_MEASURES}, DISTRICT_MEASURES)
     quartiles = approx_quantiles(values, {"q1": 0.25, "q3": 0.75}, accuracy)
     fences = iqr_fences(quartiles, k)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.versions import latest_versions
+from ledgerlens.plans.concurrent import run_all
 from ledgerlens.plans.tables import table_store
 from ledgerlens.schemas import BUSINESS_KEYS, EXTRACT_NAMES, EXTRACT_SCHEMAS
 from ledgerlens.sources.extracts import Extracts
@@ -37,11 +38,15 @@ def merge_restatements(spark: SparkSession, source: str, store: str | None = Non
     """
     tables = table_store(spark, source, store)
     extracts = Extracts(spark, source)
-    for name in EXTRACT_NAMES:
+    arrivals = {name: extracts.clean(name) for name in EXTRACT_NAMES}  # all resolve before any write
+
+    def merge(name: str) -> None:
         current_name = f"current_{name}"
         current = tables.read(current_name) if tables.exists(current_name) else None
-        merged = merge_current(current, extracts.clean(name), list(BUSINESS_KEYS[name]))
+        merged = merge_current(current, arrivals[name], list(BUSINESS_KEYS[name]))
         tables.replace(merged, current_name, partition_by=["year"])
+
+    run_all([lambda n=name: merge(n) for name in EXTRACT_NAMES])
     return tables.read("current_map_transaction")
 
 

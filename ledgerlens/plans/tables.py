@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.row_ids import with_row_ids
+from ledgerlens.plans.concurrent import run_all
 from ledgerlens.plans.model import PaymentsModel
 from ledgerlens.schemas import (
     DISTRICT_TRANSACTIONS,
@@ -49,8 +50,8 @@ def store_clean_extracts(spark: SparkSession, source: str, tables: TableStore) -
     """Writes the six cleaned extracts, each replaced as a whole."""
     extracts = Extracts(spark, source)
     cleaned = {name: extracts.clean(name) for name in EXTRACT_NAMES}  # all resolve before any write
-    for name, df in cleaned.items():
-        tables.replace(df, f"clean_{name}", partition_by=["year"])
+    run_all([lambda n=name, df=df: tables.replace(df, f"clean_{n}", partition_by=["year"])
+             for name, df in cleaned.items()])
 
 
 def clean_extracts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -115,9 +116,8 @@ def refresh_analysis_tables(spark: SparkSession, source: str, store: str | None
     tables = table_store(spark, source, store)
     store_clean_extracts(spark, source, tables)
     model = PaymentsModel(spark, extracts=StoredExtracts(tables))
-    for name in ANALYSIS_TABLES:
-        partition = ["year"]
-        tables.replace(_analysis_table(model, name), name, partition_by=partition)
+    run_all([lambda n=name: tables.replace(_analysis_table(model, n), n, partition_by=["year"])
+             for name in ANALYSIS_TABLES])
     sizes = [
         tables.read(name).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
@@ -145,9 +145,12 @@ def build_id_tables(spark: SparkSession, source: str, store: str | None = None)
     """
     tables = table_store(spark, source, store)
     model = PaymentsModel(spark, source)
-    for name, (base, schema) in ID_TABLES.items():
-        tables.create_if_absent(name, with_id(schema))
-        rows = with_row_ids(_analysis_table(model, base))
+
+    def build(name: str, base: str, schema) -> None:
         declared = with_id(schema)
+        tables.create_if_absent(name, declared)
+        rows = with_row_ids(_analysis_table(model, base))
         tables.replace(rows.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]), name)
+
+    run_all([lambda n=name, b=base, s=schema: build(n, b, s) for name, (base, schema) in ID_TABLES.items()])
     return tables.read("district_level")

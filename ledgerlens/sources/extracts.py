@@ -108,16 +108,17 @@ def clean_extract(df: DataFrame) -> DataFrame:
 class Extracts:
     """Lazy access to the six extracts under one source folder."""
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, balance: bool = True):
         self.spark = spark
         self.source = source
+        self.balance = balance
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in EXTRACT_NAMES:
             raise KeyError(name)
         if name not in self._raw:
-            self._raw[name] = read_extract(self.spark, self.source, name)
+            self._raw[name] = read_extract(self.spark, self.source, name, self.balance)
         return self._raw[name]
 
     def clean(self, name: str) -> DataFrame:
