@@ -23,7 +23,8 @@ from ledgerlens.operators.geometry import (
     state_centroids,
 )
 from ledgerlens.operators.ranking import largest_first, top_k
-from ledgerlens.plans.model import PaymentsModel
+from ledgerlens.operators.joins import paired_sums
+from ledgerlens.plans.model import DISTRICT_KEYS, STATE_KEYS, PaymentsModel
 from ledgerlens.plans.tables import table_store
 from ledgerlens.schemas import DISTRICT_TRANSACTIONS
 from ledgerlens.sources.extracts import read_boundary_table
@@ -65,13 +66,40 @@ def paired_periods(model: PaymentsModel) -> DataFrame:
     return model.paired_state_trans()
 
 
-def slice_values(model: PaymentsModel, year=None, quarter=None, trans_type=None) -> tuple[Column, Column, Column]:
-    """The slice as Columns: given values as literals, defaults as scalar subqueries."""
+def slice_frame(model: PaymentsModel, year=None, quarter=None, trans_type=None) -> DataFrame:
+    """The slice as one row (_year, _quarter, _type); unset values take the defaults.
+
+    One global aggregate over the paired rows, so it is computed once and
+    joined where needed rather than repeated inside every expression.
+    """
     rows = paired_periods(model)
-    y = F.lit(int(year)) if year is not None else rows.agg(F.max("year")).scalar()
-    q = F.lit(int(quarter)) if quarter is not None else rows.agg(F.min("quarter")).scalar()
-    t = F.lit(trans_type) if trans_type is not None else rows.agg(F.min("trans_type")).scalar()
-    return y, q, t
+    return rows.agg(
+        (F.lit(int(year)) if year is not None else F.max("year")).cast("int").alias("_year"),
+        (F.lit(int(quarter)) if quarter is not None else F.min("quarter")).cast("int").alias("_quarter"),
+        (F.lit(trans_type) if trans_type is not None else F.min("trans_type")).alias("_type"))
+
+
+def _in_slice(df: DataFrame, slice_row: DataFrame, with_type: bool) -> DataFrame:
+    cols = ["_year", "_quarter"] + (["_type"] if with_type else [])
+    cond = (F.col("year") == F.col("_year")) & (F.col("quarter") == F.col("_quarter"))
+    if with_type:
+        cond = cond & (F.col("trans_type") == F.col("_type"))
+    # The slice is a single row: a broadcast of proven size.
+    return df.join(F.broadcast(slice_row.select(*cols)), cond, "left_semi")
+
+
+def slice_rows(model: PaymentsModel, year=None, quarter=None, trans_type=None) -> tuple[DataFrame, DataFrame]:
+    """Transaction and brand rows of one slice.
+
+    Given values filter the scans directly (pushed down to parquet); defaults
+    come from `slice_frame` through a one-row semi join.
+    """
+    trans, users = model.state_trans(), model.state_users()
+    if year is not None and quarter is not None and trans_type is not None:
+        period = (F.col("year") == F.lit(int(year))) & (F.col("quarter") == F.lit(int(quarter)))
+        return trans.where(period & (F.col("trans_type") == F.lit(trans_type))), users.where(period)
+    chosen = slice_frame(model, year, quarter, trans_type)
+    return _in_slice(trans, chosen, True), _in_slice(users, chosen, False)
 
 
 def filter_options(spark: SparkSession, source: str) -> DataFrame:
@@ -111,8 +139,8 @@ def state_snapshot(spark: SparkSession, source: str, year: int | None = None, qu
                    trans_type: str | None = None) -> DataFrame:
     """Per-state amount and transactions of one slice, with each state's map point."""
     model = PaymentsModel(spark, source)
-    y, q, t = slice_values(model, year, quarter, trans_type)
-    totals = _zero_filled(model.state_totals(["states"], SLICE_SUMS, year=y, quarter=q, trans_type=t))
+    trans, users = slice_rows(model, year, quarter, trans_type)
+    totals = _zero_filled(paired_sums(trans, users, STATE_KEYS, ["states"], SLICE_SUMS))
     out = _with_points(totals, spark, source)
     return out.select("states", "total_amount", "total_transactions", "lon", "lat").orderBy(
         *largest_first("total_amount", ["states"]))
@@ -142,8 +170,13 @@ def top_districts_in_slice(spark: SparkSession, source: str, year: int | None =
                            quarter: int | None = None, k: int = 10) -> DataFrame:
     """The k districts with the largest amount in one year and quarter (type does not apply)."""
     model = PaymentsModel(spark, source)
-    y, q, _ = slice_values(model, year, quarter, "")
-    totals = model.district_totals(["states", "district"], SLICE_SUMS, year=y, quarter=q)
+    if year is not None and quarter is not None:
+        totals = model.district_totals(["states", "district"], SLICE_SUMS, year=year, quarter=quarter)
+    else:
+        chosen = slice_frame(model, year, quarter, "")
+        trans = _in_slice(model.district_trans(), chosen, False)
+        users = _in_slice(model.district_users(), chosen, False)
+        totals = paired_sums(trans, users, DISTRICT_KEYS, ["states", "district"], SLICE_SUMS)
     out = _zero_filled(totals).select("states", "district", "total_amount", "total_transactions")
     return top_k(out, "total_amount", k, ["states", "district"])
 
@@ -169,10 +202,13 @@ def slice_kpis(spark: SparkSession, source: str, year: int | None = None, quarte
 
 # -- map layers ------------------------------------------------------------------------
 
-def _amount_range(snap: DataFrame) -> tuple[Column, Column]:
-    """Least and greatest slice amount as scalar subqueries (0 and 1 when empty)."""
-    stats = snap.agg(F.struct(F.min("total_amount").alias("lo"), F.max("total_amount").alias("hi"))).scalar()
-    return F.coalesce(stats["lo"], F.lit(0.0)), F.coalesce(stats["hi"], F.lit(1.0))
+def _with_amount_range(df: DataFrame, snap: DataFrame) -> DataFrame:
+    """Adds _lo and _hi, the least and greatest slice amount (0 and 1 when empty)."""
+    stats = snap.agg(F.coalesce(F.min("total_amount"), F.lit(0.0)).alias("_lo"),
+                     F.coalesce(F.max("total_amount"), F.lit(1.0)).alias("_hi"))
+    # A global aggregate is one row: a broadcast of proven size, joined on a constant key.
+    stats = stats.withColumn("_one", F.lit(1))
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one").drop("_one")
 
 
 def _ramp(a: Column, lo: Column, hi: Column) -> Column:
@@ -197,12 +233,12 @@ def _display_raw() -> Column:
 
 def _area_rows(spark: SparkSession, source: str, year, quarter, trans_type, keep_json: bool) -> DataFrame:
     snap = state_snapshot(spark, source, year, quarter, trans_type)
-    lo, hi = _amount_range(snap)
     feats = boundary_features(spark, source, keep_json=keep_json).withColumn("_raw", _display_raw())
     feats = feats.withColumn("_match", clean_name("_raw"))
     right = snap.select(F.col("states").alias("_states"), "total_amount", "total_transactions")
-    joined = feats.join(right, F.col("_match") == F.col("_states"), "left")
+    joined = _with_amount_range(feats.join(right, F.col("_match") == F.col("_states"), "left"), snap)
     a = F.coalesce(F.col("total_amount"), F.lit(0.0))
+    lo, hi = F.col("_lo"), F.col("_hi")
     return joined.withColumns({
         "display_name": title_case(strip_blanks("_raw")),
         "matched": F.col("_states").isNotNull(),
@@ -227,9 +263,8 @@ def point_layer(spark: SparkSession, source: str, year: int | None = None, quart
                 trans_type: str | None = None) -> DataFrame:
     """Per state of a slice: a titled name, map point, amount, colour and pillar height."""
     snap = state_snapshot(spark, source, year, quarter, trans_type)
-    lo, hi = _amount_range(snap)
-    a = F.col("total_amount")
-    return snap.select(
+    a, lo, hi = F.col("total_amount"), F.col("_lo"), F.col("_hi")
+    return _with_amount_range(snap, snap).select(
         "states", title_case("states").alias("state"), "lon", "lat",
         a.alias("amount"), F.col("total_transactions").alias("transactions"),
         _ramp(a, lo, hi).alias("color"), elevation(a, hi, POINT_HEIGHT_CAP).alias("elev"),
