@@ -194,34 +194,34 @@ def declining_states(spark: SparkSession, source: str, year: int = DEFAULT_YEAR)
 def growth_movers(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Four growth lists for a year: risers this year and last, decliners, amount risers.
 
-    All four come from one scan of the yearly series: each list is a rank
-    filter over the same growth table, unioned.
+    One pass over the yearly series: each row of years Y and Y - 1 is
+    tagged with the lists it can enter, and one rank per list picks the
+    entries. The ranked rows are yearly state totals, bounded by the number
+    of states.
     """
     g = state_yoy_previous_row(spark, source)
     y = int(year)
-
-    def ranked(name: str, year_value: int, growth: str, order, limit: int, extra=None) -> DataFrame:
-        rows = g.where(F.col("year") == F.lit(year_value))
-        if extra is not None:
-            rows = rows.where(extra)
-        picked = rows.orderBy(*order).limit(limit)
-        return picked.select(
-            F.lit(name).alias("list_name"),
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-            "states", "year", "total_transactions", "total_amount",
-            F.col(growth).alias("growth"))
-
+    is_y, is_prior = F.col("year") == F.lit(y), F.col("year") == F.lit(y - 1)
+    # (list name, membership, growth column, largest first, size)
     lists = [
-        ranked("txn_top", y, "txn_yoy", largest_first("txn_yoy", ["states"]), 10),
-        ranked("txn_top_prior", y - 1, "txn_yoy", largest_first("txn_yoy", ["states"]), 10),
-        ranked("txn_decline", y, "txn_yoy", [F.asc("txn_yoy"), F.asc_nulls_first("states")], 20,
-               F.col("txn_yoy") < 0),
-        ranked("amt_top", y, "amt_yoy", largest_first("amt_yoy", ["states"]), 10),
+        ("txn_top", is_y, "txn_yoy", True, 10),
+        ("txn_top_prior", is_prior, "txn_yoy", True, 10),
+        ("txn_decline", is_y & (F.col("txn_yoy") < 0), "txn_yoy", False, 20),
+        ("amt_top", is_y, "amt_yoy", True, 10),
     ]
-    out = lists[0]
-    for other in lists[1:]:
-        out = out.unionByName(other)
-    return out.orderBy("list_name", "position")
+    entries = F.array(*[
+        F.when(member, F.struct(F.lit(name).alias("list_name"), F.col(col).alias("growth"),
+                                F.lit(largest).alias("largest"), F.lit(size).alias("size")))
+        for name, member, col, largest, size in lists])
+    tagged = g.where(is_y | is_prior).select(
+        "states", "year", "total_transactions", "total_amount",
+        F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("*", "e.*").drop("e")
+    rank_key = F.when(F.col("largest"), -F.col("growth")).otherwise(F.col("growth"))
+    w = Window.partitionBy("list_name").orderBy(F.asc_nulls_last(rank_key), F.asc_nulls_first("states"))
+    ranked = tagged.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("position") <= F.col("size")).select(
+        "list_name", "position", "states", "year", "total_transactions", "total_amount", "growth",
+    ).orderBy("list_name", "position")
 
 
 # -- district queries ----------------------------------------------------------
