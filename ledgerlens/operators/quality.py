@@ -52,18 +52,16 @@ def long_values(tables: Mapping[str, DataFrame], measures: Mapping[str, Sequence
     return out
 
 
-def exact_quantiles(values: DataFrame, probs: Mapping[str, float], salt_seed: int = 17) -> DataFrame:
-    """Linearly interpolated quantiles per (table_name, column_name), exactly.
-
-    The q-quantile of n sorted values v_0..v_{n-1} is v_lo + (pos - lo)(v_hi - v_lo)
-    with pos = q (n - 1), lo = floor(pos), hi = ceil(pos). Values are sorted
-    by a distributed range sort; a random tiebreaker spreads a heavily
-    repeated value over many tasks. Each row's global rank is its partition
-    offset (from one count per partition) plus its index in the partition,
-    so no group is ever gathered in one place.
+def ranked_values(values: DataFrame, salt_seed: int = 17) -> DataFrame:
+    """(table_name, column_name, value, _rank): each value's global rank, pinned.
+
+    Values are sorted by a distributed range sort; a random tiebreaker
+    spreads a heavily repeated value over many tasks. Each row's rank is its
+    partition's offset (from one count per partition) plus its index in the
+    partition, so no group is ever gathered in one place. The result is
+    checkpointed, so later passes read it instead of the sources.
     """
-    spark = values.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(values.sparkSession)
     keyed = values.withColumn("_salt", F.rand(salt_seed))
     ordered = keyed.repartitionByRange(*GROUP, "value", "_salt").sortWithinPartitions(*GROUP, "value", "_salt")
     pinned = ordered.withColumn("_position", F.monotonically_increasing_id()).checkpoint(eager=True)
@@ -73,9 +71,16 @@ def exact_quantiles(values: DataFrame, probs: Mapping[str, float], salt_seed: in
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: bounded by the partition count.
-    ranked = pinned.join(F.broadcast(offsets), part == F.col("_part")).select(
+    return pinned.join(F.broadcast(offsets), part == F.col("_part")).select(
         *GROUP, "value", (F.col("_offset") + index).alias("_rank"))
 
+
+def quantiles_of_ranked(ranked: DataFrame, probs: Mapping[str, float]) -> DataFrame:
+    """Linearly interpolated quantiles per (table_name, column_name) from `ranked_values`.
+
+    The q-quantile of n sorted values v_0..v_{n-1} is v_lo + (pos - lo)(v_hi - v_lo)
+    with pos = q (n - 1), lo = floor(pos), hi = ceil(pos).
+    """
     bounds = ranked.groupBy(*GROUP).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
     wanted = []
     for name, q in probs.items():
@@ -99,6 +104,11 @@ def exact_quantiles(values: DataFrame, probs: Mapping[str, float], salt_seed: in
     return per_q.groupBy(*GROUP).pivot("_q", list(probs)).agg(F.first("_v"))
 
 
+def exact_quantiles(values: DataFrame, probs: Mapping[str, float], salt_seed: int = 17) -> DataFrame:
+    """Linearly interpolated quantiles per (table_name, column_name), exactly."""
+    return quantiles_of_ranked(ranked_values(values, salt_seed), probs)
+
+
 def approx_quantiles(values: DataFrame, probs: Mapping[str, float], accuracy: int = 10000) -> DataFrame:
     """Quantiles per (table_name, column_name) from mergeable sketches.
 

@@ -16,10 +16,11 @@ from ledgerlens.operators.quality import (
     approx_quantiles,
     count_outside,
     duplicate_count,
-    exact_quantiles,
     iqr_fences,
     long_values,
     missing,
+    quantiles_of_ranked,
+    ranked_values,
 )
 from ledgerlens.schemas import BUSINESS_KEYS, EXTRACT_NAMES, MEASURES
 from ledgerlens.sources.extracts import Extracts, read_extract
@@ -86,9 +87,10 @@ def extract_outlier_audit(spark: SparkSession, source: str, k: float = 1.5) -> D
     """
     extracts = Extracts(spark, source, balance=False)
     values = long_values(extracts.all_raw(), MEASURES)
-    quartiles = exact_quantiles(values, {"q1": 0.25, "q3": 0.75})
-    fences = iqr_fences(quartiles, k)
-    counts = count_outside(values, fences)
+    ranked = ranked_values(values)
+    fences = iqr_fences(quantiles_of_ranked(ranked, {"q1": 0.25, "q3": 0.75}), k)
+    # Counted from the pinned, ranked values: the extracts are read once.
+    counts = count_outside(ranked.select(*GROUP, "value"), fences)
     audit = _measure_list(spark, MEASURES).join(fences, list(GROUP), "left").join(counts, list(GROUP), "left")
     return audit.select(
         *GROUP, "q1", "q3", "iqr", "lower_fence", "upper_fence",

@@ -58,8 +58,12 @@ def balance_splits(df: DataFrame) -> DataFrame:
     on one core. Such a scan is redistributed round-robin over all cores.
     Inputs with enough splits, as at scale, are left untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if splits * 2 <= cores:
         return df.repartition(cores)
     return df
 
