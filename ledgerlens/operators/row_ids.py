@@ -4,7 +4,7 @@ The rows are first pinned (each gets a position from its partition number
 and its index inside the partition), then written out so the positions can
 never change if a task is rerun. Per-partition row counts - one row per
 partition - give each partition its starting offset; the id is offset plus
-index. Nothing passes through the driver and no window runs over all rows.
+index. Nothing passes through the Spark driver and no window runs over all rows.
 """
 
 from __future__ import annotations
