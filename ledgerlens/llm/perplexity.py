@@ -144,11 +144,13 @@ def log_likelihoods(docs: DataFrame, model: DataFrame, key: str, text: str, shar
     kind = docs.schema[key].dataType.simpleString()
     passes = None
     for shard in range(shards):
-        held = model.where(pair.isNull() | (_shard_of(pair, shards) == shard)).toPandas()
+        held = model.where(pair.isNull() | (_shard_of(pair, shards) == shard)).toArrow()
+        kinds, grams, values = (held.column(c).to_numpy() for c in ("kind", "gram", "value"))
         tables = {}
-        for k, rows in held.groupby("kind"):
-            rows = rows.sort_values("gram")
-            tables[int(k)] = (rows["gram"].to_numpy(np.int64), rows["value"].to_numpy(np.float64))
+        for k in np.unique(kinds):
+            rows = np.flatnonzero(kinds == k)
+            rows = rows[np.argsort(grams[rows])]
+            tables[int(k)] = (grams[rows], values[rows])
         shared = docs.sparkSession.sparkContext.broadcast(tables)
 
         def run(batches: Iterator[pa.RecordBatch], shard=shard, shared=shared) -> Iterator[pa.RecordBatch]:
