@@ -17,6 +17,7 @@ texts of its language that the model has not been trained on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -29,7 +30,7 @@ from ledgerlens.llm.common import join_per_key, pin, read_table, text_of, withou
 ORDER = 5
 BITS = 12  # of a character's class
 _PAIR = (1 << 2 * BITS) - 1
-_BLOCK = 2_000_000  # characters counted at a time
+_BLOCK = 1_000_000  # characters counted at a time
 
 
 def _mask(n: int) -> int:
@@ -142,7 +143,7 @@ def log_likelihoods(docs: DataFrame, model: DataFrame, key: str, text: str, shar
     pair = F.when(F.col("kind") > 2, F.shiftright("gram", BITS)).when(F.col("kind") < -2, F.col("gram")).bitwiseAND(F.lit(_PAIR))
     source = docs.select(key, text_of(text).cast("binary").alias("text"))
     kind = docs.schema[key].dataType.simpleString()
-    passes = None
+    passes = []
     for shard in range(shards):
         held = model.where(pair.isNull() | (_shard_of(pair, shards) == shard)).toArrow()
         kinds, grams, values = (held.column(c).to_numpy() for c in ("kind", "gram", "value"))
@@ -165,9 +166,9 @@ def log_likelihoods(docs: DataFrame, model: DataFrame, key: str, text: str, shar
                 yield pa.record_batch([batch.column(0), pa.array(values, pa.float64()), pa.array(sizes, pa.int64())],
                                       names=[key, "value", "chars"])
 
-        scored = source.mapInArrow(run, f"`{key}` {kind}, value double, chars bigint")
-        passes = scored if passes is None else passes.unionByName(scored)
-    return passes.groupBy(key).agg(F.sum("value").alias("value"), F.sum("chars").alias("chars"))
+        passes.append(pin(source.mapInArrow(run, f"`{key}` {kind}, value double, chars bigint")))
+        shared.destroy()
+    return reduce(DataFrame.unionByName, passes).groupBy(key).agg(F.sum("value").alias("value"), F.sum("chars").alias("chars"))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9, margin: float = 1.2, prior_chars: int = 50,

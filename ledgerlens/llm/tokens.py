@@ -24,14 +24,14 @@ class WordTokenizer:
     known id between them. The memory is emptied once it holds `cache_words` words.
     """
 
-    def __init__(self, path: str, cache_words: int = 1_000_000):
+    def __init__(self, path: str, cache_words: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._limit = cache_words
         self._known: dict[bytes, bytes] = {}
         (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
 
     def _encode(self, text: bytes) -> np.ndarray:
-        found = self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
+        (found,) = self._tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
