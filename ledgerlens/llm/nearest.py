@@ -66,16 +66,23 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, k: int, looseness: float
     bound = ((queries[:, None] - vectors[likely]) ** 2).sum(axis=2).max(axis=1)
 
     def within(distances: np.ndarray, bounds: np.ndarray, seen: int) -> np.ndarray:
+        if seen == width:
+            return distances <= bounds * (1 + 1e-9) + 1e-12
         return distances * (width / seen) <= bounds * (1 + looseness / sqrt(seen)) ** 2 + 1e-12
 
-    alive = within(first, bound[:, None], BLOCK)
+    distances, seen = first, BLOCK
+    alive = within(distances, bound[:, None], seen)
+    while seen < width and alive.mean() > 0.05:  # as a matrix product while many are left
+        block = slice(seen, min(seen + BLOCK, width))
+        distances, seen = distances + part(block), block.stop
+        alive &= within(distances, bound[:, None], seen)
     np.put_along_axis(alive, likely, True, axis=1)
     q, v = np.nonzero(alive)
-    distances = first[q, v]
-    for start in range(BLOCK, width, BLOCK):
-        seen = min(start + BLOCK, width)
-        distances = distances + ((queries[q, start:seen] - vectors[v, start:seen]) ** 2).sum(axis=1)
-        near = within(distances, bound[q], seen) if seen < width else distances <= bound[q] * (1 + 1e-9) + 1e-12
+    distances = distances[q, v]
+    while seen < width:
+        block = slice(seen, min(seen + BLOCK, width))
+        distances, seen = distances + ((queries[q, block] - vectors[v, block]) ** 2).sum(axis=1), block.stop
+        near = within(distances, bound[q], seen)
         q, v, distances = q[near], v[near], distances[near]
     return q, v
 
@@ -118,7 +125,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, probed: f
             centres, rotation, longest = shared.value
             for batch in batches:
                 flat = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-                away = (centres ** 2).sum(axis=1) - 2 * _lifted(flat, longest, rotation, query) @ centres.T
+                # All vectors are equally long, so a list's mean distance follows from the product alone.
+                away = (0 if query else (centres ** 2).sum(axis=1)) - 2 * _lifted(flat, longest, rotation, query) @ centres.T
                 near = np.argsort(away, axis=1, kind="stable")[:, :count].astype(np.int32)
                 yield batch.append_column("lists", pa.array(list(near), pa.list_(pa.int32())))
         return run
