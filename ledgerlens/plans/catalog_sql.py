@@ -66,13 +66,18 @@ WITH_SY_PREV = (
     "WINDOW w AS (PARTITION BY states ORDER BY year NULLS FIRST)) ")
 
 
+def _yoy(measure: str, keys: str) -> str:
+    """Growth against the year exactly one before, found through a window one year back."""
+    return (
+        f"CASE WHEN year IS NOT NULL THEN {measure} * 1.0 / NULLIF(max({measure}) OVER "
+        f"(PARTITION BY {keys} ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING), 0) - 1 END")
+
+
 def _calendar(measure: str, column: str, cast: str = "") -> str:
     total = f"CAST(SUM({column}) AS BIGINT)" if cast == "bigint" else f"SUM({column})"
     return (
         WITH_ST + f", s AS (SELECT states, year, {total} AS {measure} FROM st GROUP BY states, year), "
-        f"g AS (SELECT a.states, a.year, a.{measure}, "
-        f"(a.{measure} - b.{measure}) * 1.0 / NULLIF(b.{measure}, 0) AS yoy FROM s a LEFT JOIN s b "
-        "ON a.states IS NOT DISTINCT FROM b.states AND a.year = b.year + 1) ")
+        f"g AS (SELECT states, year, {measure}, {_yoy(measure, 'states')} AS yoy FROM s) ")
 
 
 STATE_AMOUNT_SQL = WITH_ST + (
@@ -208,11 +213,8 @@ DISTRICT_QUARTERLY_SQL = WITH_DT + (
 
 DISTRICT_YOY_CALENDAR_SQL = WITH_DT + (
     ", s AS (SELECT states, district, year, CAST(SUM(trans_counts) AS BIGINT) AS total_transactions FROM dt "
-    "GROUP BY states, district, year) SELECT a.states, a.district, a.year, a.total_transactions, "
-    "(a.total_transactions - b.total_transactions) * 1.0 / NULLIF(b.total_transactions, 0) AS yoy_growth "
-    "FROM s a LEFT JOIN s b ON a.states IS NOT DISTINCT FROM b.states "
-    "AND a.district IS NOT DISTINCT FROM b.district AND a.year = b.year + 1 "
-    "ORDER BY a.states, a.district, a.year")
+    "GROUP BY states, district, year) SELECT states, district, year, total_transactions, "
+    + _yoy("total_transactions", "states, district") + " AS yoy_growth FROM s ORDER BY states, district, year")
 
 DISTRICT_YEARLY_TOP_SQL = WITH_DT + (
     "SELECT states, district, year, CAST(SUM(trans_counts) AS BIGINT) AS total_transactions, "

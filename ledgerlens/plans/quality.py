@@ -57,7 +57,7 @@ def profile_extracts(spark: SparkSession, source: str) -> DataFrame:
     Light per-row work (null checks, one aggregation per table), so the
     scans are used as they are split.
     """
-    extracts = Extracts(spark, source, balance=False)
+    extracts = Extracts(spark, source)
     return _union([profile_table(n, extracts.raw(n)) for n in EXTRACT_NAMES])
 
 
@@ -85,7 +85,7 @@ def extract_outlier_audit(spark: SparkSession, source: str, k: float = 1.5) -> D
     rule's (q3 - k iqr), with their outlier counts; removes nothing. The
     values go straight into a range shuffle, so the scans are used as split.
     """
-    extracts = Extracts(spark, source, balance=False)
+    extracts = Extracts(spark, source)
     values = long_values(extracts.all_raw(), MEASURES)
     ranked = ranked_values(values)
     fences = iqr_fences(quantiles_of_ranked(ranked, {"q1": 0.25, "q3": 0.75}), k)
@@ -109,7 +109,7 @@ def approx_outlier_fences(spark: SparkSession, source: str, k: float = 1.5, accu
     Quartiles are column values within n / accuracy ranks of the exact ones;
     fences and counts follow exactly from them.
     """
-    extracts = Extracts(spark, source, balance=False)
+    extracts = Extracts(spark, source)
     values = long_values({n: extracts.raw(n) for n in DISTRICT_MEASURES}, DISTRICT_MEASURES)
     quartiles = approx_quantiles(values, {"q1": 0.25, "q3": 0.75}, accuracy)
     fences = iqr_fences(quartiles, k)
@@ -129,6 +129,6 @@ def sample_rows(spark: SparkSession, source: str, n: int = 5, seed: int | None =
     Each task keeps only its n best random keys, so the draw costs one pass.
     The same seed and input give the same rows.
     """
-    df = read_extract(spark, source, table, balance=False)
+    df = read_extract(spark, source, table)
     key = F.rand(seed) if seed is not None else F.rand()
     return df.withColumn("_draw", key).orderBy("_draw").limit(n).drop("_draw")

@@ -1,168 +1,92 @@
-"""Dashboard datasets against a plain-Python rebuild over the same tables."""
+"""Dashboard datasets: made-up features with known values, and SQL over the tables."""
 
 from __future__ import annotations
 
 import json
 import math
-import re
-from pathlib import Path
+from datetime import datetime
 
-import pandas as pd
 import pytest
 
 from ledgerlens.plans import dashboard
-from ledgerlens.plans.catalog_sql import WITH_ST
+from ledgerlens.schemas import BOUNDARY_TABLE, EXTRACT_SCHEMAS
 from tests.compare import duck
 
-BLANKS = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(
-    chr(c) for c in range(0x2000, 0x200B))
-
-
-def clean(x):
-    if x is None:
-        return None
-    x = x.lower().strip(BLANKS).replace("&", "and").replace("-", " ").replace("_", " ")
-    return x.strip(BLANKS)
-
-
-def title(x):
-    return "".join(run[:1].upper() + run[1:].lower() for run in re.findall(r"[^\W\d_]+|[\W\d_]+", x))
-
-
-def features(source):
-    table = pd.read_parquet(Path(source) / "state_boundaries.parquet")
-    out = {}
-    for no, text in zip(table.feature_no, table.feature):
-        f = json.loads(text)
-        geom, props = f.get("geometry"), f.get("properties")
-        if geom is None or props is None:
-            continue
-        coords = geom.get("coordinates")
-        verts = []
-
-        def walk(c):
-            if c and isinstance(c[0], (int, float)):
-                verts.append(c)
-            else:
-                for x in c or []:
-                    walk(x)
-        walk(coords)
-        swap = False
-        if verts:
-            a, b = verts[0][0], verts[0][1]
-            swap = (abs(b) > 90 and abs(a) <= 90) or abs(a) > 180 or abs(b) > 180
-        rings = []
-        if geom["type"] == "Polygon":
-            rings = coords or []
-        elif geom["type"] == "MultiPolygon":
-            rings = [r for p in coords or [] for r in p]
-        pts = []
-        for ring in rings:
-            ring = [[float(v[1]), float(v[0])] if swap else [float(v[0]), float(v[1])] for v in ring]
-            if len(ring) >= 4 and ring[0] != ring[-1]:
-                ring = ring + [ring[0]]
-            pts.extend(ring)
-        if geom["type"] == "Point":
-            pts = [[coords[1], coords[0]] if swap else coords[:2]]
-        if "db_name" in props:
-            key = props["db_name"]
-        else:
-            name = props.get("NAME_1") or props.get("st_nm") or props.get("NAME") or props.get("STATE_NAME") or ""
-            key = str(name).strip(BLANKS).lower().replace("&", "and")
-        raw = props.get("NAME_1") or props.get("st_nm") or props.get("name") or key or ""
-        out[int(no)] = {"key": key, "pts": pts, "raw": raw}
-    return out
-
-
-def points(source):
-    best = {}
-    for no, f in sorted(features(source).items()):
-        if f["pts"]:
-            best[clean(f["key"])] = (sum(p[0] for p in f["pts"]) / len(f["pts"]),
-                                     sum(p[1] for p in f["pts"]) / len(f["pts"]))
-    return best
-
-
-SNAPSHOT_SQL = WITH_ST + (
-    ", p AS (SELECT DISTINCT states, year, quarter, trans_type FROM st), "
-    "slice AS (SELECT max(year) AS y, min(quarter) AS q, min(trans_type) AS ty FROM p) "
-    "SELECT states, COALESCE(SUM(amount), 0.0) AS total_amount, "
-    "CAST(COALESCE(SUM(trans_counts), 0) AS BIGINT) AS total_transactions FROM st "
-    "WHERE year = (SELECT y FROM slice) AND quarter = (SELECT q FROM slice) "
-    "AND trans_type = (SELECT ty FROM slice) GROUP BY states")
+# Made up: one slice of three states. Green & Gold has two brands, so its totals count twice.
+TRANSACTIONS = [("north-hills", 10, 100.0), ("green-&-gold", 5, 150.0), ("lone-coast", 4, 500.0)]
+USERS = [("north-hills", "A"), ("green-&-gold", "A"), ("green-&-gold", "B"), ("lone-coast", "A")]
 
-
-@pytest.fixture(scope="module", params=["sf001", "odd"])
-def source(request):
-    return request.getfixturevalue(request.param)
+# An open ring, a shape with latitude first, a point, and two features that give no row.
+FEATURES = [
+    {"properties": {"NAME_1": "North Hills"}, "geometry": {"type": "Polygon", "coordinates": [[[70, 10], [72, 10], [72, 12], [70, 12]]]}},
+    {"properties": {"st_nm": "Green & Gold"}, "geometry": {"type": "MultiPolygon", "coordinates": [[[[20, 95], [20, 97], [22, 97], [20, 95]]]]}},
+    {"properties": {"name": "far island"}, "geometry": {"type": "Point", "coordinates": [80.5, 7.25]}},
+    {"properties": {"NAME_1": "Lone Coast"}, "geometry": None},
+    {"properties": {"NAME_1": "Lone Coast"}, "geometry": {"type": "Polygon", "coordinates": [[[70, 10], [72, "x"], [72, 12], [70, 10]]]}},
+]
 
 
 @pytest.fixture(scope="module")
-def expected_snapshot(source):
-    snap = duck(source, SNAPSHOT_SQL)
-    pts = points(source)
-    rows = {}
-    for r in snap.itertuples(index=False):
-        states = None if pd.isna(r.states) else r.states
-        lon, lat = pts.get(states, (78.9629, 22.5937))
-        rows[states] = (float(r.total_amount), int(r.total_transactions), lon, lat)
-    return rows
-
-
-def test_state_snapshot(spark, source, expected_snapshot):
-    got = {r["states"]: r for r in dashboard.state_snapshot(spark, source).collect()}
-    assert set(got) == set(expected_snapshot)
-    for s, (amt, tx, lon, lat) in expected_snapshot.items():
-        r = got[s]
-        assert math.isclose(r["total_amount"], amt, rel_tol=1e-9) and r["total_transactions"] == tx
-        assert math.isclose(r["lon"], lon, rel_tol=1e-9) and math.isclose(r["lat"], lat, rel_tol=1e-9)
-
-
-def test_point_layer(spark, source, expected_snapshot):
-    got = {r["states"]: r for r in dashboard.point_layer(spark, source).collect()}
-    amounts = [v[0] for v in expected_snapshot.values()]
-    lo, hi = min(amounts), max(amounts)
-    span = max(1.0, hi - lo)
-    for s, (amt, tx, lon, lat) in expected_snapshot.items():
-        t = (amt - lo) / span
-        color = [max(0, min(255, int(40 + 215 * t))), max(0, min(255, int(220 - 180 * t))),
-                 max(0, min(255, int(200 - 160 * t)))]
-        r = got[s]
-        assert r["state"] == (title(s) if s is not None else None)
-        assert r["color"] == color
-        assert math.isclose(r["elev"], amt / (hi / 20000 + 1), rel_tol=1e-9)
-
-
-def test_area_layer_and_written_features(spark, source, expected_snapshot):
-    feats = features(source)
-    amounts = [v[0] for v in expected_snapshot.values()]
-    lo, hi = min(amounts), max(amounts)
-    span = max(1.0, hi - lo)
-    got = {r["feature_no"]: r for r in dashboard.area_layer(spark, source).collect()}
-    assert set(got) == set(feats)
-    for no, f in feats.items():
-        match = expected_snapshot.get(clean(f["raw"]))
-        a = match[0] if match else 0.0
-        r = got[no]
-        assert r["matched"] == (match is not None)
-        assert r["display_name"] == title(f["raw"].strip(BLANKS))
-        assert r["amount"] == round(a, 2)
-        assert r["transactions"] == (match[1] if match else 0)
-        assert math.isclose(r["elevation"], a / (hi / 50000 + 1), rel_tol=1e-9, abs_tol=1e-12)
-    written = {r["feature_no"]: json.loads(r["feature"]) for r in dashboard.write_enriched_features(
-        spark, source).collect()}
+def made(spark, tmp_path_factory):
+    folder, now = tmp_path_factory.mktemp("made"), datetime(2025, 1, 1)
+    trans = [(s, 2024, 1, "Others", n, a, now) for s, n, a in TRANSACTIONS]
+    users = [(s, 2024, 1, b, 7, 0.5, now) for s, b in USERS]
+    shapes = [(i, "made.geojson", json.dumps({"type": "Feature", **f})) for i, f in enumerate(FEATURES, 1)]
+    for name, rows, schema in (("aggregated_transaction", trans, EXTRACT_SCHEMAS["aggregated_transaction"]),
+                               ("aggregated_user", users, EXTRACT_SCHEMAS["aggregated_user"]), ("state_boundaries", shapes, BOUNDARY_TABLE)):
+        names = [f.name for f in schema.fields]
+        spark.createDataFrame([r[:len(names)] for r in rows], schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_state_snapshot(spark, made):
+    got = {r.states: (r.total_amount, r.total_transactions, r.lon, r.lat) for r in dashboard.state_snapshot(spark, made).collect()}
+    assert got["north hills"] == pytest.approx((100.0, 10, 70.8, 10.8))
+    assert got["green and gold"] == pytest.approx((300.0, 10, 96.0, 20.5))
+    assert got["lone coast"] == pytest.approx((500.0, 4, 78.9629, 22.5937))  # no shape: the middle of the map
+    assert len(got) == 3
+
+
+def test_explicit_slices(spark, made):
+    assert dashboard.state_snapshot(spark, made, year=2024, quarter=1, trans_type="Others").count() == 3
+    assert dashboard.state_snapshot(spark, made, year=2024, quarter=2, trans_type="Others").count() == 0
+
+
+def test_point_layer(spark, made):
+    got = {r.state: (r.color, r.elev) for r in dashboard.point_layer(spark, made).collect()}
+    assert {s: c for s, (c, _) in got.items()} == {
+        "North Hills": [40, 220, 200], "Green And Gold": [147, 130, 120], "Lone Coast": [255, 40, 40]}
+    assert got["Lone Coast"][1] == pytest.approx(500 / 1.025)
+
+
+def test_area_layer_and_written_features(spark, made):
+    got = {r.feature_no: r for r in dashboard.area_layer(spark, made).collect()}
+    assert {n: (r.display_name, r.matched, r.amount, r.transactions, r.fill_color) for n, r in got.items()} == {
+        1: ("North Hills", True, 100.0, 10, [40, 220, 200]),
+        2: ("Green & Gold", True, 300.0, 10, [147, 130, 120]),
+        3: ("Far Island", False, 0.0, 0, [0, 255, 240])}
+    assert got[2].elevation == pytest.approx(300 / 1.01)
+    written = {r.feature_no: json.loads(r.feature) for r in dashboard.write_enriched_features(spark, made).collect()}
+    assert set(written) == set(got)
     for no, body in written.items():
         assert body["type"] == "Feature"
-        assert body["properties"]["amount"] == got[no]["amount"]
-        assert body["properties"]["state_name"] == got[no]["display_name"]
-        assert body["properties"]["fill_color"] == got[no]["fill_color"]
+        assert body["properties"]["amount"] == got[no].amount
+        assert body["properties"]["state_name"] == got[no].display_name
+
+
+def test_choropleth_pairs(spark, made):
+    got = {(r.states, r.feature_no, r.total_amount, r.total_transactions) for r in dashboard.choropleth_data(spark, made).collect()}
+    assert got == {("north hills", 1, 100.0, 10), ("green and gold", 2, 300.0, 10)}
 
 
-def test_choropleth_pairs(spark, source, expected_snapshot):
-    feats = features(source)
-    want = {(clean(f["key"]), no) for no, f in feats.items() if clean(f["key"]) in expected_snapshot}
-    got = {(r["states"], r["feature_no"]) for r in dashboard.choropleth_data(spark, source).collect()}
-    assert got == want
+def test_axis_flags_read_the_first_vertex_only(spark, made):
+    got = {r.feature_no: (r.first_a, r.first_b, r.swapped) for r in dashboard.boundary_axis_flags(spark, made).collect()}
+    assert got == {1: (70.0, 10.0, False), 2: (20.0, 95.0, True), 3: (80.5, 7.25, False), 5: (70.0, 10.0, False)}
+
+
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def source(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_all_slice_snapshots_agree_with_one_slice(spark, source):
