@@ -14,8 +14,9 @@ def latest_versions(df: DataFrame, keys: Sequence[str], arrival: str = "extracte
     Written as an aggregate, so each task first reduces its own rows to one
     per key before the shuffle; a key with many versions never gathers them
     in one place. Exact repeats collapse; between different rows tied on the
-    arrival time, any one is kept.
+    arrival time, the one with the greatest values is kept, whatever the input order.
     """
     cols = df.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(arrival))
+    row = F.struct(*[F.col(c) for c in cols])
+    latest = F.max_by(row, F.struct(F.col(arrival), row))
     return df.groupBy(*keys).agg(latest.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
