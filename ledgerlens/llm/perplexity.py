@@ -186,8 +186,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9,
     """
     trusted = trusted.select(F.col(key).alias("_trusted")).where("_trusted IS NOT NULL").distinct()
     held = F.pmod(F.xxhash64(key), F.lit(5)) == 0
-    # The trusted keys grow with the corpus, so they are never broadcast.
-    learned = docs.select(key, text).where(~held).join(trusted.hint("merge"), docs[key] == trusted["_trusted"], "left_semi")
+    learned = docs.select(key, text).where(~held).join(trusted, docs[key] == trusted["_trusted"], "left_semi")
     model = train(learned.select(text_of(text).cast("binary").alias("text")))
 
     rows = docs.select(F.struct(F.col(key).alias("id"), F.col(lang).alias("lang")).alias("_row"), text)
