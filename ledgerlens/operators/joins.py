@@ -12,9 +12,12 @@ row count of the other side (eager aggregation, Yan and Larson, VLDB 1995).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def null_safe_on(keys: Sequence[str], right_prefix: str) -> Column:
@@ -66,20 +69,42 @@ def paired_sums(
     if unknown:
         raise ValueError(f"unknown measures {unknown}")
 
-    lagg = left.groupBy(*on, *lby).agg(
+    lagg = _with_plain_keys(left, on).groupBy(*_plain(on, "_left"), *lby).agg(
         F.count(F.lit(1)).alias("_left_rows"), *[F.sum(m).alias(f"_sum_{m}") for m in lmeas])
-    ragg = right.groupBy(*on, *rby).agg(
+    ragg = _with_plain_keys(right, on).groupBy(*_plain(on, "_right"), *rby).agg(
         F.count(F.lit(1)).alias("_right_rows"), *[F.sum(m).alias(f"_sum_{m}") for m in rmeas])
-    prefix = "_right_"
-    ragg = ragg.select(*[F.col(k).alias(f"{prefix}{k}") for k in on], *rby, "_right_rows",
-                       *[f"_sum_{m}" for m in rmeas])
-    joined = lagg.join(ragg, null_safe_on(on, prefix), "inner")
+    same = [F.col(f"_left{c}") == F.col(f"_right{c}") for c in _plain_names(on)]
+    joined = lagg.join(ragg, reduce(and_, same), "inner")
 
     def weighted(src: str) -> Column:
         other = "_right_rows" if src in lmeas else "_left_rows"
         return F.col(f"_sum_{src}") * F.col(other)
 
-    return joined.groupBy(*by).agg(*[F.sum(weighted(src)).alias(out) for out, src in sums.items()])
+    inner = [k for k in by if k in on]
+    total = joined.groupBy(*[f"_left{c}" for c in _plain_names(inner)], *[k for k in by if k not in on]).agg(
+        *[F.sum(weighted(src)).alias(out) for out, src in sums.items()])
+    back = {k: F.when(~F.col(f"_left_null_{k}"), F.col(f"_left_key_{k}")).alias(k) for k in inner}
+    return total.select(*[back.get(k, F.col(k)) for k in by], *sums)
+
+
+def _plain_names(keys: Sequence[str]) -> list[str]:
+    return [f"{part}{k}" for k in keys for part in ("_key_", "_null_")]
+
+
+def _plain(keys: Sequence[str], side: str) -> list[Column]:
+    return [F.col(c).alias(f"{side}{c}") for c in _plain_names(keys)]
+
+
+def _with_plain_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds each key as a value that is never null and a flag that tells nulls apart.
+
+    Null keys then match under plain equality, so the shuffle that groups a side
+    by its keys also serves the join.
+    """
+    blank = {k: F.lit("" if isinstance(df.schema[k].dataType, T.StringType) else 0).cast(df.schema[k].dataType)
+             for k in keys}
+    return df.select("*", *[F.coalesce(k, blank[k]).alias(f"_key_{k}") for k in keys],
+                     *[F.isnull(k).alias(f"_null_{k}") for k in keys])
 
 
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The query catalogue: roll-ups, rankings and growth lists over the model.
 
 Each query is a function `(spark, source, **params) -> DataFrame` over the
-extracts under `source`. State queries sum the type-by-brand paired table
+extracts under `source`, a folder or the stored cleaned tables (`StoredExtracts`). State queries sum the type-by-brand paired table
 (ST) as stored, so their totals carry its fan-out; `state_amount_native`
 and `fanout_audit` show the extract's own totals. "Latest year" parameters
 default to 2022; pass any year.
@@ -132,29 +132,28 @@ def state_yoy_calendar(spark: SparkSession, source: str) -> DataFrame:
     return out.orderBy("states", "year")
 
 
-def _yearly_with_calendar_growth(spark: SparkSession, source: str, measure: str, column: str) -> DataFrame:
-    yearly = _model(spark, source).state_totals(["states", "year"], {measure: column})
-    return calendar_growth(yearly, ["states"], "year", measure, "yoy")
+def _calendar_growth_into(spark: SparkSession, source: str, year: int, measure: str, column: str) -> DataFrame:
+    """State totals of one year with growth on the year before; no other year is read."""
+    yearly = _model(spark, source).state_totals(["states", "year"], {measure: column}, year=[year - 1, year])
+    return calendar_growth(yearly, ["states"], "year", measure, "yoy").where(F.col("year") == F.lit(year))
 
 
 def yoy_top_count(spark: SparkSession, source: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
     """The states with the highest calendar growth in transaction count for a year."""
-    g = _yearly_with_calendar_growth(spark, source, "total_transactions", "trans_counts")
-    g = g.where(F.col("year") == F.lit(int(year)))
+    g = _calendar_growth_into(spark, source, int(year), "total_transactions", "trans_counts")
     return top_k(g, "yoy", k, ["states"]).select("states", "year", "total_transactions", "yoy")
 
 
 def yoy_top_amount(spark: SparkSession, source: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
     """The states with the highest calendar growth in amount for a year."""
-    g = _yearly_with_calendar_growth(spark, source, "total_amount", "amount")
-    g = g.where(F.col("year") == F.lit(int(year)))
+    g = _calendar_growth_into(spark, source, int(year), "total_amount", "amount")
     return top_k(g, "yoy", k, ["states"]).select("states", "year", "total_amount", "yoy")
 
 
 def yoy_decliners(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """States whose transaction count fell against the previous calendar year."""
-    g = _yearly_with_calendar_growth(spark, source, "total_transactions", "trans_counts")
-    g = g.where((F.col("year") == F.lit(int(year))) & (F.col("yoy") < 0))
+    g = _calendar_growth_into(spark, source, int(year), "total_transactions", "trans_counts")
+    g = g.where(F.col("yoy") < 0)
     return g.select("states", "year", "yoy").orderBy(F.asc("yoy"), F.asc_nulls_first("states"))
 
 

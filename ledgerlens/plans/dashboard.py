@@ -320,7 +320,7 @@ def page_district_rows(spark: SparkSession, source: str, year: int = 2022, page:
     """One page of the district table for a year, in a fixed full-row order."""
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    dt = PaymentsModel(spark, source).district_transactions().where(F.col("year") == F.lit(int(year)))
+    dt = PaymentsModel(spark, source).district_transactions(year)
     order = [F.asc_nulls_first(c) for c in
              ("states", "district", "quarter", "trans_counts", "amount", "registered_user_counts")]
     return dt.orderBy(*order).offset((page - 1) * size).limit(size).select(*DISTRICT_TRANSACTIONS.fieldNames())

@@ -32,11 +32,14 @@ def _value(v) -> Column:
 
 
 def _period_filter(year=None, quarter=None) -> Column | None:
-    """Equality on year and quarter; each may be a number or a Column."""
+    """The rows of a year and quarter; each may be a number, a list of numbers or a Column."""
     cond = None
     for name, value in (("year", year), ("quarter", quarter)):
         if value is not None:
-            c = F.col(name) == (value if isinstance(value, Column) else F.lit(int(value)))
+            if isinstance(value, (list, tuple)):
+                c = F.col(name).isin(*[int(v) for v in value])
+            else:
+                c = F.col(name) == (value if isinstance(value, Column) else F.lit(int(value)))
             cond = c if cond is None else cond & c
     return cond
 
@@ -48,10 +51,10 @@ def _where(df: DataFrame, cond: Column | None) -> DataFrame:
 class PaymentsModel:
     """The cleaned extracts of one source and the joined tables over them."""
 
-    def __init__(self, spark: SparkSession, source: str | None = None, extracts=None):
-        """Over the raw extracts under `source`, or any object with `clean(name)`."""
+    def __init__(self, spark: SparkSession, source):
+        """Over the raw extracts in a folder, or over any object with `clean(name)`."""
         self.spark = spark
-        self.extracts = extracts if extracts is not None else Extracts(spark, source)
+        self.extracts = Extracts(spark, source) if isinstance(source, str) else source
 
     # -- cleaned extracts -------------------------------------------------
     def state_trans(self) -> DataFrame:
@@ -78,9 +81,10 @@ class PaymentsModel:
         st = pair_join(self.state_trans(), self.state_users(), STATE_KEYS)
         return st.select(*STATE_TRANS_USER.fieldNames())
 
-    def district_transactions(self) -> DataFrame:
-        """DT, with every district figure paired with its registered users."""
-        dt = pair_join(self.district_trans(), self.district_users(), DISTRICT_KEYS)
+    def district_transactions(self, year: int | None = None) -> DataFrame:
+        """DT, with every district figure paired with its registered users; all years or one."""
+        period = _period_filter(year)
+        dt = pair_join(_where(self.district_trans(), period), _where(self.district_users(), period), DISTRICT_KEYS)
         return dt.select(*DISTRICT_TRANSACTIONS.fieldNames())
 
     def top_transactions(self) -> DataFrame:
@@ -93,7 +97,7 @@ class PaymentsModel:
         self,
         by: Sequence[str],
         sums: Mapping[str, str],
-        year: int | Column | None = None,
+        year: int | Sequence[int] | Column | None = None,
         quarter: int | Column | None = None,
         trans_type: str | Column | None = None,
         brand: str | Column | None = None,
@@ -115,7 +119,7 @@ class PaymentsModel:
         self,
         by: Sequence[str],
         sums: Mapping[str, str],
-        year: int | Column | None = None,
+        year: int | Sequence[int] | Column | None = None,
         quarter: int | Column | None = None,
     ) -> DataFrame:
         """Grouped sums over DT, optionally for one year or period."""

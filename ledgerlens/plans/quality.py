@@ -8,6 +8,8 @@ is removed from the data: these jobs only report.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,9 +128,12 @@ def sample_rows(spark: SparkSession, source: str, n: int = 5, seed: int | None =
                 table: str = "map_transaction") -> DataFrame:
     """min(n, rows) rows drawn uniformly without replacement, as stored.
 
-    Each task keeps only its n best random keys, so the draw costs one pass.
-    The same seed and input give the same rows.
+    Each row's random key comes from the seed and its place in the files, so the
+    same seed and files give the same rows however the scan is split. Each task
+    keeps only its n best keys. Without a seed every call draws anew.
     """
+    seed = secrets.randbits(62) if seed is None else seed
     df = read_extract(spark, source, table)
-    key = F.rand(seed) if seed is not None else F.rand()
-    return df.withColumn("_draw", key).orderBy("_draw").limit(n).drop("_draw")
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    drawn = df.select("*", F.xxhash64(F.lit(seed), *place).alias("_draw"), F.struct(*place).alias("_place"))
+    return drawn.orderBy("_draw", "_place").limit(n).drop("_draw", "_place")

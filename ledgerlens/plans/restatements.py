@@ -9,24 +9,39 @@ cleaned table so that rerunning a window never adds its rows twice.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import json
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.operators.versions import latest_versions
 from ledgerlens.plans.concurrent import run_all
 from ledgerlens.plans.tables import table_store
-from ledgerlens.schemas import BUSINESS_KEYS, EXTRACT_NAMES, EXTRACT_SCHEMAS
+from ledgerlens.schemas import BUSINESS_KEYS, EXTRACT_NAMES
 from ledgerlens.sources.extracts import Extracts
+from ledgerlens.sources.store import TableStore, partition_folder
 
 
-def merge_current(current: DataFrame | None, arrivals: DataFrame, keys) -> DataFrame:
-    """The current table after absorbing `arrivals`: latest version per key."""
-    rows = arrivals if current is None else current.unionByName(arrivals)
-    return latest_versions(rows, keys)
+def upsert_latest(tables: TableStore, name: str, arrivals: DataFrame, keys: Sequence[str]) -> None:
+    """Merges rows into a year-partitioned current table, keeping the latest version per key.
+
+    Only the years that arrive are read and written anew, and the table changes
+    in one step. Merging the same rows again changes nothing, so a repeated batch
+    or a rerun after a stop gives the same table.
+    """
+    tables.create_if_absent(name, arrivals.schema)
+    # One row per year: bounded by the calendar.
+    years = {partition_folder("year", row[0]) for row in arrivals.select("year").distinct().collect()}
+    if not years:
+        return
+    parts = tables.current(name).parts
+    touched = [p for p in parts if p.rsplit("/", 1)[-1] in years]
+    rows = tables.read_parts(name, arrivals.schema, touched).unionByName(arrivals) if touched else arrivals
+    tables.replace_partitions(latest_versions(rows, keys), name, "year", [p for p in parts if p not in touched])
 
 
 def merge_restatements(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -40,19 +55,14 @@ def merge_restatements(spark: SparkSession, source: str, store: str | None = Non
     extracts = Extracts(spark, source)
     arrivals = {name: extracts.clean(name) for name in EXTRACT_NAMES}  # all resolve before any write
 
-    def merge(name: str) -> None:
-        current_name = f"current_{name}"
-        current = tables.read(current_name) if tables.exists(current_name) else None
-        merged = merge_current(current, arrivals[name], list(BUSINESS_KEYS[name]))
-        tables.replace(merged, current_name, partition_by=["year"])
-
-    run_all([lambda n=name: merge(n) for name in EXTRACT_NAMES])
+    run_all([lambda n=name: upsert_latest(tables, f"current_{n}", arrivals[n], BUSINESS_KEYS[n])
+             for name in EXTRACT_NAMES])
     return tables.read("current_map_transaction")
 
 
-# Open ends of an arrival window, as epoch microseconds.
-_MIN_MICROS = -(2 ** 63)
-_MAX_MICROS = 2 ** 63 - 1
+# Open ends of an arrival window, as epoch microseconds: the years 1 and 9999.
+_MIN_MICROS = -62_135_596_800_000_000
+_MAX_MICROS = 253_402_300_799_999_999
 
 
 def _micros(ts: datetime | str | None, default: int) -> int:
@@ -62,7 +72,30 @@ def _micros(ts: datetime | str | None, default: int) -> int:
         ts = datetime.fromisoformat(ts)
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
+    return (ts - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
+def uncovered(lo: int, hi: int, covered: Sequence[Sequence[int]]) -> list[tuple[int, int]]:
+    """The parts of [lo, hi) outside the sorted, disjoint intervals of `covered`."""
+    gaps = []
+    for start, end in covered:
+        if lo < min(start, hi):
+            gaps.append((lo, min(start, hi)))
+        lo = max(lo, end)
+    if lo < hi:
+        gaps.append((lo, hi))
+    return gaps
+
+
+def merged_intervals(intervals: Iterable[Sequence[int]]) -> list[list[int]]:
+    """The same points as sorted, disjoint intervals; adjacent ones become one."""
+    out: list[list[int]] = []
+    for start, end in sorted(map(tuple, intervals)):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
 
 
 def append_extract_batch(spark: SparkSession, source: str, start: datetime | str | None = None,
@@ -70,46 +103,22 @@ def append_extract_batch(spark: SparkSession, source: str, start: datetime | str
                          table: str = "map_transaction") -> DataFrame:
     """Appends the cleaned rows with start <= extracted_at < end; returns the table.
 
-    Each window is written as its own partition (`append_seq`,
-    `arrival_from`, `arrival_to`) with dynamic partition overwrite, so a rerun
-    of a window rewrites that partition with the same rows instead of adding
-    them again. A window keeps its sequence number across reruns and leaves
-    out rows that windows appended before it already hold, so overlapping
-    windows never double a row and rerunning an early window loses none.
-    The table is created with the declared schema when absent. An open end
-    (None) is unbounded.
+    The table's marker records which stretches of arrival time it holds, in the
+    same commit that adds the rows. A window appends only what is not yet held,
+    so a rerun changes nothing, a stop before the commit loses nothing, and
+    overlapping windows never double a row. The table is created with the declared
+    schema when absent. An open end (None) is unbounded.
     """
     lo, hi = _micros(start, _MIN_MICROS), _micros(end, _MAX_MICROS)
     if lo >= hi:
         raise ValueError("an arrival window needs start < end")
-    path = f"{table_store(spark, source, store).root}/arrivals_{table}"
-    schema = EXTRACT_SCHEMAS[table]
-    window_cols = [T.StructField("append_seq", T.LongType()), T.StructField("arrival_from", T.LongType()),
-                   T.StructField("arrival_to", T.LongType())]
-    stored_schema = T.StructType([*schema.fields, *window_cols])
-    arrived = F.unix_micros(F.col("extracted_at"))
-    rows = Extracts(spark, source).clean(table).where((arrived >= F.lit(lo)) & (arrived < F.lit(hi)))
-
-    try:
-        windows = spark.read.schema(stored_schema).parquet(path) \
-            .select("append_seq", "arrival_from", "arrival_to").distinct()
-    except AnalysisException:
-        windows = None  # no table yet: this window is the first
-    if windows is None:
-        seq = F.lit(1).cast("long")
-    else:
-        same = (F.col("arrival_from") == lo) & (F.col("arrival_to") == hi)
-        own = windows.where(same).agg(F.max("append_seq")).scalar()
-        latest = windows.agg(F.max("append_seq")).scalar()
-        seq = F.coalesce(own, F.coalesce(latest, F.lit(0)) + 1).cast("long")
-        earlier = windows.where(F.col("append_seq") < seq).select(
-            F.col("arrival_from").alias("_from"), F.col("arrival_to").alias("_to"))
-        covered = (arrived >= F.col("_from")) & (arrived < F.col("_to"))
-        # One row per earlier window: bounded by the number of appends.
-        rows = rows.join(F.broadcast(earlier), covered, "left_anti")
-
-    out = rows.select(*schema.fieldNames(), seq.alias("append_seq"),
-                      F.lit(lo).alias("arrival_from"), F.lit(hi).alias("arrival_to"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("append_seq", "arrival_from", "arrival_to").parquet(path)
-    return spark.read.schema(stored_schema).parquet(path).select(*schema.fieldNames())
+    tables, name = table_store(spark, source, store), f"arrivals_{table}"
+    rows = Extracts(spark, source).clean(table)
+    tables.create_if_absent(name, rows.schema)
+    covered = json.loads(tables.current(name).note or "[]")
+    gaps = uncovered(lo, hi, covered)
+    if gaps:
+        arrived = F.col("extracted_at")
+        wanted = [(arrived >= F.timestamp_micros(F.lit(a))) & (arrived < F.timestamp_micros(F.lit(b))) for a, b in gaps]
+        tables.append(rows.where(reduce(or_, wanted)), name, json.dumps(merged_intervals([*covered, *gaps])))
+    return tables.read(name)

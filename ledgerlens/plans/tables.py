@@ -37,7 +37,11 @@ def table_store(spark: SparkSession, source: str, store: str | None = None) -> T
 
 
 class StoredExtracts:
-    """The cleaned extracts as stored by `clean_extracts`."""
+    """The cleaned extracts as stored by `clean_extracts`.
+
+    Catalogue queries take it in place of the source folder; a filter on the
+    year then reads only that year's files.
+    """
 
     def __init__(self, tables: TableStore):
         self.tables = tables
@@ -115,7 +119,7 @@ def refresh_analysis_tables(spark: SparkSession, source: str, store: str | None
     """
     tables = table_store(spark, source, store)
     store_clean_extracts(spark, source, tables)
-    model = PaymentsModel(spark, extracts=StoredExtracts(tables))
+    model = PaymentsModel(spark, StoredExtracts(tables))
     run_all([lambda n=name: tables.replace(_analysis_table(model, n), n, partition_by=["year"])
              for name in ANALYSIS_TABLES])
     sizes = [

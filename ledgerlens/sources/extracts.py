@@ -9,7 +9,7 @@ not matter. Cleaning (names, NaN) is a separate, lazy step.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,10 +35,25 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 
     A column the file lacks raises, as does a value that cannot be cast.
     """
+    check_columns(df, schema)
+    return df.select(*[_typed(f).alias(f.name) for f in schema.fields])
+
+
+def check_columns(df: DataFrame, schema: T.StructType) -> None:
+    """Raises when the frame lacks a column of the schema."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"missing columns {missing}; have {df.columns}")
-    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _typed(field: T.StructField) -> Column:
+    """Text as the field's type. A count may be written as `5.0`, but not as `5.5`."""
+    text = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, T.IntegralType):
+        return text.cast(field.dataType)
+    number = text.cast("decimal(38,10)")
+    fraction = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), text))
+    return F.when(number % 1 != 0, fraction.cast(field.dataType)).otherwise(number.cast(field.dataType))
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,11 +70,10 @@ def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
     schema = EXTRACT_SCHEMAS[name]
     base = source.rstrip("/")
     try:
-        # Parquet binds the declared schema by column name; other columns,
-        # such as an index, are never read.
-        df = spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
-        df.schema  # resolves the path now so a missing extract fails here
-        return df
+        # Parquet binds the declared schema by column name and reads a column
+        # that the file lacks as null, so the file's own schema is checked first.
+        check_columns(spark.read.parquet(f"{base}/{name}.parquet"), schema)
+        return spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
     except AnalysisException as parquet_error:
         try:
             return read_csv_extract(spark, f"{base}/{name}.csv", schema)

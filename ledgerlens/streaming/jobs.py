@@ -10,23 +10,24 @@ batch sizes, and across stops and restarts:
   complete result replaces the published table each batch;
 * the current district-quarter table, upserted per batch: rows of the years a
   batch touches are merged with it, keeping the latest version of each key,
-  and only those year partitions are rewritten.
+  and only those years are written anew and published in one step.
+
+Progress is kept in the same store as the table it describes, so a new store
+starts from the first file.
 
 No watermark is set, so no row is ever dropped for arriving late.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.versions import latest_versions
+from ledgerlens.plans.restatements import upsert_latest
 from ledgerlens.plans.tables import table_store
 from ledgerlens.schemas import BUSINESS_KEYS, EXTRACT_SCHEMAS
-from ledgerlens.session import _conf, source_store
+from ledgerlens.session import source_store
 from ledgerlens.sources.extracts import clean_extract
-from ledgerlens.sources.store import TableStore
 
 
 def extract_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None
@@ -39,10 +40,8 @@ def extract_stream(spark: SparkSession, source: str, name: str, max_files_per_tr
 
 
 def stream_checkpoint(spark: SparkSession, source: str, job: str, store: str | None = None) -> str:
-    """Progress folder of one stream job: below spark.checkpoint.dir, else the store."""
-    base = _conf(spark, "spark.checkpoint.dir")
-    root = source_store(spark, source, base) if base else f"{source_store(spark, source, store)}/_streams"
-    return f"{root}/{job}"
+    """Progress folder of one stream job, beside the table that the job keeps."""
+    return f"{source_store(spark, source, store)}/_streams/{job}"
 
 
 def _run(query_writer, available_now: bool):
@@ -88,28 +87,6 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def upsert_latest(tables: TableStore, name: str, batch: DataFrame, keys) -> None:
-    """Merges a batch into a year-partitioned current table, latest version per key.
-
-    Only the year partitions the batch touches are read and rewritten, with
-    dynamic partition overwrite. The merge is idempotent, so a replayed batch
-    changes nothing.
-    """
-    spark = batch.sparkSession
-    path = f"{tables.root}/{name}"
-    arrivals = latest_versions(batch, keys)
-    try:
-        current = spark.read.schema(batch.schema).parquet(path)
-        years = arrivals.select("year").distinct()
-        # One row per touched year: bounded by the calendar.
-        touched = current.join(F.broadcast(years), current["year"].eqNullSafe(years["year"]), "left_semi")
-        merged = latest_versions(touched.unionByName(arrivals), keys)
-    except AnalysisException:
-        merged = arrivals
-    ordered = merged.select(*batch.columns)
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
-
-
 def stream_latest_district_quarters(spark: SparkSession, source: str, store: str | None = None,
                                     max_files_per_trigger: int | None = None, available_now: bool = True,
                                     checkpoint: str | None = None) -> DataFrame:
@@ -121,18 +98,16 @@ def stream_latest_district_quarters(spark: SparkSession, source: str, store: str
     """
     tables = table_store(spark, source, store)
     name = "stream_current_map_transaction"
-    keys = list(BUSINESS_KEYS["map_transaction"])
+    tables.create_if_absent(name, EXTRACT_SCHEMAS["map_transaction"])
     rows = clean_extract(extract_stream(spark, source, "map_transaction", max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(tables, name, batch, keys)
+        batch = batch.persist()  # read for its years, then for its rows
+        upsert_latest(tables, name, batch, BUSINESS_KEYS["map_transaction"])
+        batch.unpersist()
 
     writer = (rows.writeStream.outputMode("append").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint or stream_checkpoint(spark, source, "latest_district_quarters",
                                                                             store)))
     _run(writer, available_now)
-    schema = EXTRACT_SCHEMAS["map_transaction"]
-    try:
-        return spark.read.schema(schema).parquet(f"{tables.root}/{name}").select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return tables.read(name)

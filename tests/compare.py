@@ -71,3 +71,8 @@ def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, rel: fl
         exp = sorted(exp, key=_key)
     bad = [(g, e) for g, e in zip(got, exp) if not rows_equal(list(g), list(e), rel)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def rows_of(df) -> list[tuple]:
+    """All rows as sorted tuples, repeats included."""
+    return sorted(map(tuple, df.collect()), key=str)

@@ -33,3 +33,17 @@ def test_state_sums_never_form_type_brand_pairs(spark, sf001):
     join_at = text.find("Join")
     assert join_at > 0
     assert text.count("HashAggregate") >= 4
+
+
+def test_one_shuffle_for_each_side_of_a_join(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(catalog.district_quarterly(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and text.count("Exchange hashpartitioning") == 2
+
+
+def test_yearly_growth_reads_two_years_on_both_sides(spark, sf001):
+    text = plan(catalog.yoy_top_count(spark, sf001, year=2021))
+    assert text.count("In(year, [2020,2021])") == 2

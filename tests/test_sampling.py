@@ -19,3 +19,13 @@ def test_sample_is_repeatable_and_made_of_table_rows(spark, odd):
 def test_sample_larger_than_the_table_returns_it_all(spark, sf0001):
     total = spark.read.parquet(f"{sf0001}/map_transaction.parquet").count()
     assert sample_rows(spark, sf0001, n=total + 10, seed=1).count() == total
+
+
+def test_sample_does_not_depend_on_the_splits(spark, sf001):
+    one = [tuple(r) for r in sample_rows(spark, sf001, n=9, seed=3).collect()]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert [tuple(r) for r in sample_rows(spark, sf001, n=9, seed=3).collect()] == one
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

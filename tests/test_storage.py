@@ -6,8 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import restatements, tables
+import pytest
+
+from ledgerlens.plans import catalog, restatements, tables
 from ledgerlens.sources.store import TableStore
+from tests.compare import rows_of
 
 
 def test_replace_publishes_whole_versions(spark):
@@ -25,7 +28,7 @@ def test_replace_publishes_whole_versions(spark):
 def test_empty_table_keeps_declared_schema(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     schema = spark.createDataFrame([], "a bigint, b string, year int").schema
-    store.create_if_absent("e", schema, partition_by=["year"])
+    store.create_if_absent("e", schema)
     assert store.read("e").schema == schema and store.read("e").count() == 0
 
 
@@ -75,6 +78,61 @@ def test_window_appends_are_exactly_once(spark, sf0001):
     assert sorted(map(tuple, two.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 
 
+def test_a_stop_before_publishing_loses_no_window(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="store-")
+    before = rows_of(restatements.append_extract_batch(spark, sf0001, None, "2021-01-01", store=root))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "publish", stop)
+        with pytest.raises(RuntimeError):
+            restatements.append_extract_batch(spark, sf0001, "2020-01-01", None, store=root)
+    assert rows_of(tables.table_store(spark, sf0001, root).read("arrivals_map_transaction")) == before
+    whole = restatements.append_extract_batch(spark, sf0001, "2020-01-01", None, store=root)
+    assert rows_of(whole) == rows_of(tables.clean_extracts(spark, sf0001, store=root))
+
+
+def test_gaps_of_a_window():
+    held = restatements.merged_intervals([(5, 7), (1, 3), (3, 4)])
+    assert held == [[1, 4], [5, 7]]
+    assert restatements.uncovered(0, 9, held) == [(0, 1), (4, 5), (7, 9)]
+    assert restatements.uncovered(2, 6, held) == [(4, 5)]
+    assert restatements.uncovered(8, 9, held) == [(8, 9)]
+    assert restatements.uncovered(5, 7, held) == []
+
+
+def test_upsert_leaves_other_years_in_place(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    ddl = "k string, year int, v int, extracted_at timestamp"
+
+    def rows(*values):
+        data = spark.createDataFrame(list(values), "k string, year int, v int, t string")
+        return data.selectExpr("k", "year", "v", "timestamp(t) AS extracted_at")
+
+    keys = ["k", "year"]
+    restatements.upsert_latest(store, "t", rows(("a", 2020, 1, "2020-02-01"), ("a", None, 2, "2020-02-01"),
+                                                ("b", 2021, 3, "2021-02-01")), keys)
+    kept = [p for p in store.current("t").parts if p.endswith("=2020")]
+    restatements.upsert_latest(store, "t", rows(("b", 2021, 9, "2021-01-01"), ("a", None, 5, "2022-02-01"),
+                                                ("c", 2021, 4, "2021-02-01")), keys)
+    restatements.upsert_latest(store, "t", spark.createDataFrame([], ddl), keys)
+    assert kept[0] in store.current("t").parts
+    got = {(r.k, r.year, r.v) for r in store.read("t").collect()}
+    assert got == {("a", 2020, 1), ("a", None, 5), ("b", 2021, 3), ("c", 2021, 4)}
+
+
+def test_catalogue_over_stored_tables(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="store-")
+    tables.clean_extracts(spark, sf0001, store=root)
+    stored = tables.StoredExtracts(tables.table_store(spark, sf0001, root))
+    for query in (catalog.top_districts_count, catalog.yoy_top_count, catalog.period_state_count):
+        assert rows_of(query(spark, stored)) == rows_of(query(spark, sf0001))
+    plan = catalog.top_districts_count(spark, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+
+
 def test_merge_is_idempotent(spark, sf0001):
     root = tempfile.mkdtemp(prefix="store-")
     once = restatements.merge_restatements(spark, sf0001, store=root)

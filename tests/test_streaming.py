@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from ledgerlens.plans import restatements
 from ledgerlens.streaming import jobs
 from ledgerlens.streaming.jobs_sql import NATIONAL_QUARTERLY_ALL_ROWS_SQL
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, rows_of
 
 
 def land(source: str, name: str, pieces: int) -> tuple[str, list]:
@@ -56,9 +56,10 @@ def test_latest_district_quarters_survive_a_restart(spark, sf001):
     drop(folder, "map_transaction", parts, 3, 5)
     streamed = jobs.stream_latest_district_quarters(spark, folder, store=store, max_files_per_trigger=1)
     batch = restatements.merge_restatements(spark, sf001, store=tempfile.mkdtemp(prefix="store-"))
-    keys = ["states", "district", "year", "quarter"]
+    assert rows_of(streamed) == rows_of(batch)
 
-    def rows(df):
-        return {tuple(r[k] for k in keys): r["extracted_at"] for r in df.collect()}
 
-    assert rows(streamed) == rows(batch)
+def test_a_new_store_starts_from_the_first_file(spark, sf0001):
+    for stream in (jobs.stream_national_quarterly, jobs.stream_latest_district_quarters):
+        first, second = (rows_of(stream(spark, sf0001, store=tempfile.mkdtemp(prefix="store-"))) for _ in range(2))
+        assert first == second and first
