@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,13 @@ def latest_versions(df: DataFrame, keys: Sequence[str], arrival: str = "extracte
     row = F.struct(*[F.col(c) for c in cols])
     latest = F.max_by(row, F.struct(F.col(arrival), row))
     return df.groupBy(*keys).agg(latest.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def latest_value(measure: str, arrival: str = "extracted_at", when: Column | None = None) -> Column:
+    """Aggregate: the measure's largest non-null value among a key's latest rows, else null.
+
+    A null sorts below every value, so the greatest (arrival, measure) pair holds it.
+    Rows for which `when` is not true are left out.
+    """
+    pair = F.struct(F.col(arrival).alias("at"), F.col(measure).alias("value"))
+    return F.max(pair if when is None else F.when(when, pair))["value"]

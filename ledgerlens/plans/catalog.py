@@ -1,7 +1,8 @@
 """The query catalogue: roll-ups, rankings and growth lists over the model.
 
 Each query is a function `(spark, source, **params) -> DataFrame` over the
-extracts under `source`, a folder or the stored cleaned tables (`StoredExtracts`). State queries sum the type-by-brand paired table
+extracts under `source`: a folder, the stored cleaned tables (`StoredExtracts`) or
+the stored analysis tables (`StoredAnalysis`). State queries sum the type-by-brand paired table
 (ST) as stored, so their totals carry its fan-out; `state_amount_native`
 and `fanout_audit` show the extract's own totals. "Latest year" parameters
 default to 2022; pass any year.
@@ -30,8 +31,8 @@ AMT = {"total_amount": "amount"}
 TXN_AMT = {"total_transactions": "trans_counts", "total_amount": "amount"}
 
 
-def _model(spark: SparkSession, source: str) -> PaymentsModel:
-    return PaymentsModel(spark, source)
+def _model(spark: SparkSession, source) -> PaymentsModel:
+    return source if isinstance(source, PaymentsModel) else PaymentsModel(spark, source)
 
 
 # -- all-time state roll-ups -------------------------------------------------

@@ -102,6 +102,11 @@ def slice_rows(model: PaymentsModel, year=None, quarter=None, trans_type=None) -
     return _in_slice(trans, chosen, True), _in_slice(users, chosen, False)
 
 
+def slice_defaults(spark: SparkSession, source: str) -> DataFrame:
+    """The default year, quarter and payment type as one row; null where ST has no value."""
+    return slice_frame(PaymentsModel(spark, source)).toDF("year", "quarter", "trans_type")
+
+
 def filter_options(spark: SparkSession, source: str) -> DataFrame:
     """Selectable years, quarters and payment types of ST, each default marked."""
     rows = paired_periods(PaymentsModel(spark, source))

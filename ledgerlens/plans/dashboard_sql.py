@@ -63,3 +63,6 @@ PAGE_DISTRICT_ROWS_SQL = WITH_DT + (
     "SELECT states, year, quarter, district, trans_counts, amount, registered_user_counts FROM dt "
     "WHERE year = 2022 ORDER BY states NULLS FIRST, district NULLS FIRST, quarter NULLS FIRST, "
     "trans_counts NULLS FIRST, amount NULLS FIRST, registered_user_counts NULLS FIRST LIMIT 20")
+
+SLICE_DEFAULTS_SQL = WITH_ST + (
+    "SELECT max(year) AS year, min(quarter) AS quarter, min(trans_type) AS trans_type FROM st")

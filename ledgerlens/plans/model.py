@@ -31,7 +31,7 @@ def _value(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
-def _period_filter(year=None, quarter=None) -> Column | None:
+def period_filter(year=None, quarter=None) -> Column | None:
     """The rows of a year and quarter; each may be a number, a list of numbers or a Column."""
     cond = None
     for name, value in (("year", year), ("quarter", quarter)):
@@ -44,7 +44,7 @@ def _period_filter(year=None, quarter=None) -> Column | None:
     return cond
 
 
-def _where(df: DataFrame, cond: Column | None) -> DataFrame:
+def where_period(df: DataFrame, cond: Column | None) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
@@ -83,8 +83,8 @@ class PaymentsModel:
 
     def district_transactions(self, year: int | None = None) -> DataFrame:
         """DT, with every district figure paired with its registered users; all years or one."""
-        period = _period_filter(year)
-        dt = pair_join(_where(self.district_trans(), period), _where(self.district_users(), period), DISTRICT_KEYS)
+        period = period_filter(year)
+        dt = pair_join(where_period(self.district_trans(), period), where_period(self.district_users(), period), DISTRICT_KEYS)
         return dt.select(*DISTRICT_TRANSACTIONS.fieldNames())
 
     def top_transactions(self) -> DataFrame:
@@ -106,9 +106,9 @@ class PaymentsModel:
 
         Slice values may be literals or Columns such as scalar subqueries.
         """
-        period = _period_filter(year, quarter)
-        trans = _where(self.state_trans(), period)
-        users = _where(self.state_users(), period)
+        period = period_filter(year, quarter)
+        trans = where_period(self.state_trans(), period)
+        users = where_period(self.state_users(), period)
         if trans_type is not None:
             trans = trans.where(F.col("trans_type") == _value(trans_type))
         if brand is not None:
@@ -123,9 +123,9 @@ class PaymentsModel:
         quarter: int | Column | None = None,
     ) -> DataFrame:
         """Grouped sums over DT, optionally for one year or period."""
-        period = _period_filter(year, quarter)
-        trans = _where(self.district_trans(), period)
-        users = _where(self.district_users(), period)
+        period = period_filter(year, quarter)
+        trans = where_period(self.district_trans(), period)
+        users = where_period(self.district_users(), period)
         return paired_sums(trans, users, DISTRICT_KEYS, by, sums)
 
     def state_yearly(self) -> DataFrame:

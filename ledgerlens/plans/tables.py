@@ -9,22 +9,24 @@ half-written one. Tables are partitioned by year, the filter most queries use.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.row_ids import with_row_ids
 from ledgerlens.plans.concurrent import run_all
-from ledgerlens.plans.model import PaymentsModel
+from ledgerlens.plans.model import PaymentsModel, period_filter, where_period
 from ledgerlens.schemas import (
     DISTRICT_TRANSACTIONS,
     EXTRACT_NAMES,
+    EXTRACT_SCHEMAS,
     STATE_TRANS_USER,
     STATE_YEARLY_TRANSACTIONS,
     TOP_TRANSACTIONS,
     with_id,
 )
 from ledgerlens.session import source_store
-from ledgerlens.sources.extracts import Extracts
+from ledgerlens.sources.extracts import Extracts, read_csv_extract
 from ledgerlens.sources.store import TableStore
 
 ANALYSIS_TABLES = ("state_trans_user", "district_transactions", "top_transactions",
@@ -50,6 +52,50 @@ class StoredExtracts:
         return self.tables.read(f"clean_{name}")
 
 
+class StoredAnalysis(PaymentsModel):
+    """The analysis tables as stored by `refresh_analysis_tables`.
+
+    Catalogue queries take it in place of the source folder and then sum the
+    stored rows; a filter on the year reads only that year's files.
+    """
+
+    def __init__(self, tables: TableStore):
+        super().__init__(tables.spark, StoredExtracts(tables))
+        self.tables = tables
+
+    def _totals(self, name, by, sums, year, quarter, **equal) -> DataFrame:
+        rows = where_period(self.tables.read(name), period_filter(year, quarter))
+        for column, value in equal.items():
+            rows = rows if value is None else rows.where(F.col(column) == value)
+        return rows.groupBy(*by).agg(*[F.sum(column).alias(out) for out, column in sums.items()])
+
+    def state_totals(self, by, sums, year=None, quarter=None, trans_type=None, brand=None) -> DataFrame:
+        return self._totals("state_trans_user", by, sums, year, quarter, trans_type=trans_type, brand=brand)
+
+    def district_totals(self, by, sums, year=None, quarter=None) -> DataFrame:
+        return self._totals("district_transactions", by, sums, year, quarter)
+
+    def state_yearly(self) -> DataFrame:
+        return self.tables.read("state_yearly_transactions")
+
+
+def import_csv(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Imports `<folder>/<extract>.csv` of all six extracts into typed tables; returns map_transaction.
+
+    Columns are bound by their header names and an unnamed index column is
+    dropped. A missing file or column and a count that is not whole raise; the
+    first two do so before any table changes. A rerun replaces the tables.
+    """
+    tables, rows = table_store(spark, folder, store), {}
+    for name in EXTRACT_NAMES:
+        try:
+            rows[name] = read_csv_extract(spark, f"{folder.rstrip('/')}/{name}.csv", EXTRACT_SCHEMAS[name])
+        except AnalysisException as error:
+            raise FileNotFoundError(f"no readable {name}.csv in {folder}") from error
+    run_all([lambda n=name, df=df: tables.replace(df, f"imported_{n}") for name, df in rows.items()])
+    return tables.read("imported_map_transaction")
+
+
 def store_clean_extracts(spark: SparkSession, source: str, tables: TableStore) -> None:
     """Writes the six cleaned extracts, each replaced as a whole."""
     extracts = Extracts(spark, source)

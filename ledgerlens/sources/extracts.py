@@ -20,8 +20,10 @@ from ledgerlens.schemas import BOUNDARY_TABLE, EXTRACT_NAMES, EXTRACT_SCHEMAS
 # Names a writer may give an unnamed leading index column.
 INDEX_COLUMNS = ("Unnamed: 0", "_c0", "")
 
-# Values a CSV writer uses for a missing field.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL")
+# Texts that stand for a missing field in a CSV file, the ones pandas recognises.
+NULL_TOKENS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>", "#NA", "#N/A", "#N/A N/A",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 
 def drop_index_column(df: DataFrame) -> DataFrame:
@@ -57,8 +59,12 @@ def _typed(field: T.StructField) -> Column:
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A headed CSV read as text, then bound by name and typed."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """A headed CSV read as text, then bound by name and typed.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so a file is
+    read by one task; large extracts should come as a folder of files.
+    """
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
     raw = drop_index_column(raw)
     for c in raw.columns:
         raw = raw.withColumn(c, F.when(F.col(f"`{c}`").isin(*NULL_TOKENS), None).otherwise(F.col(f"`{c}`")))
