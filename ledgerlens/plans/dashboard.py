@@ -10,7 +10,7 @@ fixed fallback point for states without one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import color_ramp, elevation, fixed2, round_half_even, thousands
@@ -108,16 +108,16 @@ def slice_defaults(spark: SparkSession, source: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, source: str) -> DataFrame:
-    """Selectable years, quarters and payment types of ST, each default marked."""
-    rows = paired_periods(PaymentsModel(spark, source))
-    parts = []
-    for dim, pick in (("year", F.max), ("quarter", F.min), ("trans_type", F.min)):
-        values = rows.where(F.col(dim).isNotNull()).select(dim).distinct()
-        default = values.agg(pick(dim)).scalar()
-        parts.append(values.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"),
-                                   (F.col(dim) == default).alias("is_default")))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.orderBy("dimension", "value")
+    """Selectable years, quarters and payment types of ST, each default marked, from one pass over ST."""
+    def choice(dimension: str, place: Column) -> Column:
+        value = F.col(dimension).cast("string")
+        return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"), place.alias("place"))
+
+    choices = F.array(choice("year", -F.col("year")), choice("quarter", F.col("quarter")), choice("trans_type", F.lit(0)))
+    rows = paired_periods(PaymentsModel(spark, source)).select(F.explode(choices).alias("c")).select("c.*")
+    # Distinct values are few: periods of the calendar and spellings of the payment types.
+    first = F.row_number().over(Window.partitionBy("dimension").orderBy("place", "value")) == 1
+    return rows.where("value IS NOT NULL").distinct().select("dimension", "value", first.alias("is_default")).orderBy("dimension", "value")
 
 
 # -- snapshots -------------------------------------------------------------------

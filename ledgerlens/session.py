@@ -40,10 +40,17 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Root folder of the stored tables: `spark.ledgerlens.store`, else the warehouse."""
+    """Root folder of the stored tables: `spark.ledgerlens.store`, else the warehouse.
+
+    On several machines a warehouse that nobody has set up is a folder of one of them. So a
+    cluster that names no shared folder at all raises.
+    """
     root = _conf(spark, STORE_CONF)
     if not root:
         root = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/ledgerlens"
+        local = spark.sparkContext.master.startswith("local") or not root.startswith(("file:", "/"))
+        if not local and not _conf(spark, "spark.checkpoint.dir"):
+            raise ValueError(f"set {STORE_CONF} to a folder that all machines share")
     return root.rstrip("/")
 
 
