@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import nearest
+from ledgerlens.llm.common import read_table
 
 SCHEMA = "vec_id bigint, embedding array<float>, score string"
 
@@ -40,6 +41,20 @@ def test_recall_with_copies_and_odd_vectors(spark, probed):
     assert hits / (20 * len(want)) >= (0.97 if probed == 1 else 0.9)
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "sf001"])
+def test_recall_on_stored_embeddings(spark, folder, request):
+    source = request.getfixturevalue(folder)
+    rows = read_table(spark, source, "embeddings").select("vec_id", "embedding").toPandas()
+    ids, vectors = rows.vec_id.to_numpy(), np.stack(rows.embedding.to_list()).astype(float)
+    got = nearest.nearest_embeddings(spark, source).toPandas().groupby("query_id").vec_id.agg(set)
+    recalls = []
+    for i in np.flatnonzero(ids % 20 == 0):
+        others = np.delete(np.arange(len(ids)), i)
+        best = others[np.argsort(-(vectors[others] @ vectors[i]), kind="stable")[:20]]
+        recalls.append(len(got[ids[i]] & set(ids[best])) / 20)
+    assert np.mean(recalls) >= 0.9
+
+
 def test_few_vectors(spark):
     docs = spark.createDataFrame([(0, [1.0, 0.0], None), (1, [0.5, 0.5], None), (2, [-1.0, 0.0], None)], SCHEMA)
     got = nearest.nearest_vectors(docs, F.lit(True)).orderBy("query_id", "rank").collect()
