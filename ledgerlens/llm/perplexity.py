@@ -11,7 +11,8 @@ is scored by exactly one shard. Each shard is broadcast in turn and read against
 all texts, and the sums are added up. The number of shards follows from the size of the model.
 
 A document is rejected when its perplexity clearly exceeds that of most trusted
-texts of its language that the model has not been trained on.
+texts of its language that the model has not been trained on. Languages with too
+few such texts keep all their documents.
 """
 
 from __future__ import annotations
@@ -172,13 +173,14 @@ def log_likelihoods(docs: DataFrame, model: DataFrame, key: str, text: str, shar
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9, margin: float = 1.2, prior_chars: int = 50,
-                     key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+                     least: int = 2, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Rows (`key`, lang, perplexity, limit, kept), one for each key of `docs`.
 
     `trusted` lists the keys of trusted documents. The model learns from four
     fifths of them. The rest give each language's limit: `margin` times the
-    `quantile` of their perplexities. Languages without such texts, and a null
-    language, take the limit of all together. A document goes when its
+    `quantile` of their perplexities. A named language with fewer than `least` such
+    texts has no limit and keeps all its documents, as the model may know
+    nothing of it. A null language takes the limit of all together. A document goes when its
     perplexity is over the limit; as a few characters prove little, `prior_chars` characters
     of its language's median perplexity are averaged in first. Null and empty
     texts have no perplexity and stay, as does everything when no text is
@@ -197,9 +199,10 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9,
     unseen = scored.join(trusted, scored["id"] == trusted["_trusted"], "left_semi")
     unseen = unseen.where((F.pmod(F.xxhash64("id"), F.lit(5)) == 0) & (F.col("chars") > 0))
     points = F.percentile_approx(F.col("nats") / F.col("chars"), [0.5, quantile], 10_000)
-    by_lang = unseen.groupBy("lang").agg(points.alias("_points")).where("lang IS NOT NULL")
+    by_lang = unseen.groupBy("lang").agg(points.alias("_points"), F.count(F.lit(1)).alias("_texts"))
+    by_lang = by_lang.where((F.col("_texts") >= least) & F.col("lang").isNotNull()).drop("_texts")
     overall = F.lit(unseen.agg(points).first()[0]).cast("array<double>")
-    found = join_per_key(scored, by_lang, ["lang"], "left").withColumn("_points", F.coalesce("_points", overall))
+    found = join_per_key(scored, by_lang, ["lang"], "left").withColumn("_points", F.when(F.col("lang").isNull(), overall).otherwise(F.col("_points")))
     found = found.withColumn("limit", F.exp(F.col("_points")[1]) * margin)
     evidence = (F.col("nats") + prior_chars * F.col("_points")[0]) / (F.col("chars") + prior_chars)
     return found.select(

@@ -78,6 +78,21 @@ def test_noise_goes_and_clean_text_stays(spark):
     assert sorted(ids) == sorted([g[0] for g in good] + [2000, 2001, 2002, 5])
 
 
+def test_languages_with_few_trusted_texts_stay(spark):
+    rng = np.random.default_rng(3)
+    other = "który żółw gęś łódź się już będzie książka ćma dźwięk".split()
+    known = [(i, sentence(rng), "en") for i in range(200)]
+    noise = [(500 + i, "".join(rng.choice(list("#$%&*XQZ|~ "), 300)), "en") for i in range(10)]
+    clean = [(1000 + i, " ".join(rng.choice(other, 60)), "pl") for i in range(40)]
+    docs = spark.createDataFrame(known + noise + clean, "doc_id bigint, text string, lang string")
+    held = [r.doc_id for r in docs.where("lang = 'pl' AND pmod(xxhash64(doc_id), 5) = 0").collect()]
+    for few in ([], held[:1]):  # none trusted, and one that only serves the limit
+        trusted = spark.createDataFrame([(i,) for i in [*range(200), *few]], "doc_id bigint")
+        got = perplexity.classify_quality(docs, trusted).collect()
+        assert {r.doc_id for r in got if not r.kept} == {i for i, _, _ in noise}
+        assert all((r.limit is None) == (r.lang == "pl") for r in got)
+
+
 def test_without_trusted_texts_all_stay(spark):
     docs = spark.createDataFrame([(1, "abc", "en"), (2, None, None)], "doc_id bigint, text string, lang string")
     none = spark.createDataFrame([], "doc_id bigint")
