@@ -4,14 +4,16 @@ Three patterns are strong enough to be reported wherever they match: assigned
 secrets, access key ids and long hexadecimal strings. Many credentials have
 several parts that look harmless alone: an identifier, a secret and an endpoint.
 Such weak candidates are reported only when the parts that complete them lie
-in the same scope, a stretch of text around the candidate. The parts of a
-text are sorted intervals, and the join is a binary search in them. A scope never
+in the same scope: the lines around the candidate up to the next blank ones, and at
+least a fixed stretch of text. A single long line, such as a paragraph of prose, is
+no block of settings and has only that stretch. The parts of a text are sorted intervals, and the join is a binary search in them. A scope never
 leaves its document, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,8 @@ IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]
 SECRET = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
 ENDPOINT = re.compile(r"\bhttps?://[A-Za-z0-9.-]+(?::[0-9]+)?|\b[a-z0-9-]+(?:\.[a-z0-9-]+)*\.(?:amazonaws\.com|windows\.net|googleapis\.com)\b")
 
+BLANK = re.compile(r"\n(?:[^\S\n]*\n)+")
+
 Span = tuple[int, int]
 
 
@@ -44,8 +48,25 @@ def _near(spans: list[Span], parts: list[Span], scope: int) -> np.ndarray:
     return first < np.searchsorted(other[:, 0], own[:, 1] + scope, "right")
 
 
+def _scopes(text: str, spans: list[Span], least: int) -> list[Span]:
+    """Each span widened by `least` characters, and to its block of lines if that has several."""
+    gaps = [(0, 0), *(m.span() for m in BLANK.finditer(text)), (len(text), len(text))]
+    blocks = [(a, b) for (_, a), (b, _) in zip(gaps, gaps[1:])]
+    several = ["\n" in text[a:b].strip() for a, b in blocks]
+    starts = [a for a, _ in blocks]
+    scopes = []
+    for start, end in spans:
+        at = bisect_right(starts, start) - 1
+        first, last = blocks[at] if several[at] else (start, end)
+        scopes.append((min(start - least, first), max(end + least, last)))
+    return scopes
+
+
 def scan(text: str, scope: int = 300) -> list[tuple[str, int, int]]:
-    """All reported (kind, start, end) spans of a text, by start and then kind."""
+    """All reported (kind, start, end) spans of a text, by start and then kind.
+
+    Parts are linked within a block of lines, and within `scope` characters in any case.
+    """
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
     if ":" in text or "=" in text:
         found["assign"] = [m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -61,8 +82,10 @@ def scan(text: str, scope: int = 300) -> list[tuple[str, int, int]]:
         weak[kind] = [s for s, c in zip(spans, covered) if not c]
     ids, keys = weak["identifier"] + found["access"], weak["secret"] + found["assign"] + found["hex"]
     for kind, needed in (("identifier", [keys]), ("secret", [ids]), ("endpoint", [ids, keys])):
-        complete = np.logical_and.reduce([_near(weak[kind], parts, scope) for parts in needed])
-        found[kind] = [s for s, c in zip(weak[kind], complete) if c]
+        if weak[kind] and all(needed):
+            scopes = _scopes(text, weak[kind], scope)
+            complete = np.logical_and.reduce([_near(scopes, parts, 0) for parts in needed])
+            found[kind] = [s for s, c in zip(weak[kind], complete) if c]
     spans = sorted((start, i, end) for i, kind in enumerate(KINDS) for start, end in found[kind])
     return [(KINDS[i], start, end) for start, i, end in spans]
 

@@ -38,6 +38,14 @@ def test_weak_parts_need_their_complement():
     assert secrets.scan("see https://store.example.com") == []
 
 
+def test_weak_parts_are_linked_within_a_block_of_lines():
+    weak_id, certificate = "ZXCV1234ASDF5678", "\n".join(["Ab/+" * 16] * 20)  # made up, too
+    block = f"id: {weak_id}\ncertificate:\n{certificate}\nkey: {LONG_KEY}\n"
+    for text in (block, f"intro\r\n\r\n{block}\n\nend", block.replace("\n", "\r\n")):
+        assert [(k, text[a:b]) for k, a, b in secrets.scan(text)] == [("identifier", weak_id), ("secret", LONG_KEY)]
+    assert secrets.scan(block.replace("\nkey", "\n \nkey")) == []
+
+
 def test_secret_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, f"token={HEX}", "x"), (3, f"token={HEX}", "x"), (None, KEY, None)]
     got = secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, spans string")).collect()
