@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,29 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str
     return keyed(rows).join(keyed(per_key), ["_deal", *keys], how).drop("_deal")
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of sorted batches, so that no group of equal first `keys` columns is torn apart.
+
+    With the rows come the places where their groups begin, the end included. A group may span a few batches.
+    """
+    def edges(rows: pa.Table) -> np.ndarray:
+        columns = [rows.column(i).to_numpy() for i in range(keys)]
+        new = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+        return np.concatenate([[0], np.flatnonzero(new) + 1, [rows.num_rows]])
+
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held is not None else rows
+            at = edges(rows)
+            if len(at) > 2:
+                yield rows.slice(0, at[-2]), at[:-1]
+            held = rows.slice(at[-2])
+    if held is not None:
+        yield held, edges(held)
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of `docs` whose key is not in `dropped`, columns unchanged."""
     gone = pin(dropped.select(F.col(key).alias("_gone")).distinct())
