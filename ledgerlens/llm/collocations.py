@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import join_per_key, pin, read_table, text_of
-from ledgerlens.llm.word_hashes import mixed, text_bytes, word_hashes
+from ledgerlens.llm.word_hashes import mixed, slices, text_bytes, word_hashes
 
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"  # end a piece of text; no phrase goes over them
 BLANKS = b" \t"
@@ -80,7 +80,7 @@ def _languages(column: pa.Array) -> np.ndarray:
 def _part_counts(batches: Iterator[pa.RecordBatch], part_bits: int) -> Iterator[pa.RecordBatch]:
     """Sums of blocks: a row of mass alone and a row of counters for each part of the hash range."""
     bounds = np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits) if part_bits else np.zeros(0, np.uint64)
-    for batch in batches:
+    for batch in slices(batches, 1):
         for found in _Grams(batch.column(1), _languages(batch.column(0))).blocks():
             hashes, counts = np.unique(np.concatenate([grams for grams, _ in found]), return_counts=True)
             cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
@@ -196,7 +196,7 @@ def frequent_phrases(texts: DataFrame, threshold: int, spare: int = 4) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
         shift = np.uint64(64 - (8 * len(bitmap)).bit_length() + 1)
-        for batch in batches:
+        for batch in slices(batches, 1):
             numbers, names = _languages(batch.column(0)), batch.column(0).to_pylist()
             name_of = dict(zip(numbers.tolist(), names))
             grams = _Grams(batch.column(1), numbers)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,6 +24,17 @@ _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))[np.frombuffer(_LOWER, np.uint
 _PLACES = mixed(np.arange(1001, 1001 + _LONG, dtype=np.uint64)) | np.uint64(1)
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most `most` bytes in column `text`, or of one longer text."""
+    for batch in batches:
+        _, edges = text_bytes(batch.column(text))
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(edges, edges[at] + most, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def text_bytes(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of an Arrow column without nulls, and where each text begins, the end included."""
     edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
