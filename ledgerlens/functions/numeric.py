@@ -27,23 +27,28 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
 
     This is Python's round() and '%.2f': ties go to even only when the double
     holds the tie exactly, e.g. 2.675 (stored as 2.67499...) gives 2.67.
-    Spark's round and bround work on the shortest decimal text instead. The
-    scaled value x = v * 10^places is compared with the midpoint exactly: the
-    product's rounding error is recovered with a Veltkamp split.
+    Spark's round and bround work on the shortest decimal text instead. Only the
+    fraction is scaled and compared with the midpoint, exactly: the
+    product's rounding error is recovered with a Veltkamp split. Doubles of 2^53 or more are whole.
     """
     v = _col(c).cast("double")
     scale = float(10 ** places)
-    p = v * F.lit(scale)
-    split = v * F.lit(134217729.0)
-    hi = split - (split - v)
-    lo = v - hi
+    size = F.abs(v)
+    whole = F.floor(size).cast("double")
+    fraction = size - whole
+    p = fraction * F.lit(scale)
+    split = fraction * F.lit(134217729.0)
+    hi = split - (split - fraction)
+    lo = fraction - hi
     err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
     k = F.floor(p).cast("double")
     mid = k + F.lit(0.5)
     even_up = F.pmod(k, F.lit(2.0)) == F.lit(1.0)
     up = (p > mid) | ((p == mid) & ((err > 0) | ((err == 0) & even_up)))
-    rounded = F.when(up, k + 1.0).otherwise(k) / F.lit(scale)
-    return F.when(F.isnan(v) | (F.abs(v) >= F.lit(1e15)), F.round(v, places)).otherwise(rounded)
+    k = F.when(up, k + 1.0).otherwise(k)
+    units = whole * F.lit(scale) + k  # exact below 2^53, so that one division rounds it correctly
+    rounded = F.when(units < F.lit(2.0 ** 53), units / F.lit(scale)).otherwise(whole + k / F.lit(scale))
+    return F.when(F.isnan(v) | (size >= F.lit(2.0 ** 53)), v).when(v < 0, F.lit(0.0) - rounded).otherwise(rounded)
 
 
 def fixed2(c: Column | str, grouped: bool = False) -> Column:

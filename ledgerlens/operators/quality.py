@@ -52,18 +52,17 @@ def long_values(tables: Mapping[str, DataFrame], measures: Mapping[str, Sequence
     return out
 
 
-def ranked_values(values: DataFrame, salt_seed: int = 17) -> DataFrame:
-    """(table_name, column_name, value, _rank): each value's global rank, pinned.
+def ranked_values(values: DataFrame, groups: Sequence[str] = GROUP, salt_seed: int = 17) -> DataFrame:
+    """(*groups, value, _rank): each value's rank in the whole table sorted by group and value, pinned.
 
     Values are sorted by a distributed range sort; a random tiebreaker
     spreads a heavily repeated value over many tasks. Each row's rank is its
     partition's offset (from one count per partition) plus its index in the
-    partition, so no group is ever gathered in one place. The result is
-    checkpointed, so later passes read it instead of the sources.
+    partition, so no group is ever gathered in one place.
     """
     ensure_checkpoint_dir(values.sparkSession)
     keyed = values.withColumn("_salt", F.rand(salt_seed))
-    ordered = keyed.repartitionByRange(*GROUP, "value", "_salt").sortWithinPartitions(*GROUP, "value", "_salt")
+    ordered = keyed.repartitionByRange(*groups, "value", "_salt").sortWithinPartitions(*groups, "value", "_salt")
     pinned = ordered.withColumn("_position", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_position"), 33)
     index = F.col("_position").bitwiseAND(F.lit((1 << 33) - 1))
@@ -72,41 +71,47 @@ def ranked_values(values: DataFrame, salt_seed: int = 17) -> DataFrame:
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: bounded by the partition count.
     return pinned.join(F.broadcast(offsets), part == F.col("_part")).select(
-        *GROUP, "value", (F.col("_offset") + index).alias("_rank"))
+        *groups, "value", (F.col("_offset") + index).alias("_rank"))
 
 
-def quantiles_of_ranked(ranked: DataFrame, probs: Mapping[str, float]) -> DataFrame:
-    """Linearly interpolated quantiles per (table_name, column_name) from `ranked_values`.
+def exact_quantiles(values: DataFrame, probs: Mapping[str, float], accuracy: int = 10000) -> DataFrame:
+    """Linearly interpolated quantiles per (table_name, column_name), exactly.
 
     The q-quantile of n sorted values v_0..v_{n-1} is v_lo + (pos - lo)(v_hi - v_lo)
-    with pos = q (n - 1), lo = floor(pos), hi = ceil(pos).
+    with pos = q (n - 1), lo = floor(pos), hi = ceil(pos). Sketches bracket each quantile
+    between two values. The values below a bracket are counted, and only those inside it are
+    sorted: about 4 / `accuracy` of all, repeats aside. `values` is read three times.
     """
-    bounds = ranked.groupBy(*GROUP).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    wanted = []
-    for name, q in probs.items():
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
-        wanted.append(bounds.select(
-            *GROUP, F.lit(name).alias("_q"), (pos - F.floor(pos)).alias("_frac"),
-            (F.col("_first") + F.floor(pos)).cast("long").alias("_lo"),
-            (F.col("_first") + F.ceil(pos)).cast("long").alias("_hi")))
-    targets = wanted[0]
-    for w in wanted[1:]:
-        targets = targets.unionByName(w)
-    picks = targets.select(*GROUP, "_q", "_frac", F.col("_lo").alias("_rank"), F.lit("lo").alias("_end")) \
-        .unionByName(targets.select(*GROUP, "_q", "_frac", F.col("_hi").alias("_rank"), F.lit("hi").alias("_end")))
-    # Two ranks per quantile per measure: bounded by the number of measures.
-    hits = ranked.join(F.broadcast(picks), [*GROUP, "_rank"])
-    per_q = hits.groupBy(*GROUP, "_q").agg(
-        F.first("_frac").alias("_frac"),
-        F.max(F.when(F.col("_end") == "lo", F.col("value"))).alias("_vlo"),
-        F.max(F.when(F.col("_end") == "hi", F.col("value"))).alias("_vhi"))
-    per_q = per_q.withColumn("_v", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    return per_q.groupBy(*GROUP).pivot("_q", list(probs)).agg(F.first("_v"))
-
-
-def exact_quantiles(values: DataFrame, probs: Mapping[str, float], salt_seed: int = 17) -> DataFrame:
-    """Linearly interpolated quantiles per (table_name, column_name), exactly."""
-    return quantiles_of_ranked(ranked_values(values, salt_seed), probs)
+    points = [min(max(q + d, 0.0), 1.0) for q in probs.values() for d in (-2 / accuracy, 2 / accuracy)]
+    sketch = values.groupBy(*GROUP).agg(F.percentile_approx("value", points, accuracy).alias("_at"))
+    named = F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(float(q)).alias("_prob"), F.col("_at")[2 * i].alias("_least"), F.col("_at")[2 * i + 1].alias("_most"))
+                      for i, (name, q) in enumerate(probs.items())])
+    ensure_checkpoint_dir(values.sparkSession)
+    brackets = sketch.select(*GROUP, F.inline(named)).checkpoint()
+
+    # One row per quantile and measure: bounded by the number of measures.
+    placed = values.join(F.broadcast(brackets), list(GROUP))
+    v, least, most = F.col("value"), F.col("_least"), F.col("_most")
+    counts = placed.groupBy(*GROUP, "_q", "_prob").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(v < least).alias("_below"), F.count_if(v <= most).alias("_upto"),
+        F.max(F.when(v < least, v)).alias("_before"), F.min(F.when(v > most, v)).alias("_behind"))
+    inside = ranked_values(placed.where((v >= least) & (v <= most)).select(*GROUP, "_q", "value"), (*GROUP, "_q"))
+    first = inside.groupBy(*GROUP, "_q").agg(F.min("_rank").alias("_first"))
+    position = F.col("_prob") * (F.col("_n") - 1).cast("double")
+    wanted = counts.join(F.broadcast(first), [*GROUP, "_q"]).withColumn("_pos", position)
+    wanted = wanted.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos")).checkpoint()
+    at = F.col("_rank") - F.col("_first") + F.col("_below")
+    hits = inside.join(F.broadcast(wanted), [*GROUP, "_q"]).where((at == F.col("_lo")) | (at == F.col("_hi")))
+    hits = hits.groupBy(*GROUP, "_q").agg(F.max(F.when(at == F.col("_lo"), v)).alias("_vlo"), F.max(F.when(at == F.col("_hi"), v)).alias("_vhi"))
+    found = wanted.join(F.broadcast(hits), [*GROUP, "_q"], "left")
+
+    # A rank just outside of the bracket belongs to the nearest value there.
+    def value(rank: str, hit: str) -> Column:
+        return F.when(F.col(rank) < F.col("_below"), F.col("_before")).when(F.col(rank) >= F.col("_upto"), F.col("_behind")).otherwise(F.col(hit))
+
+    lo, hi = value("_lo", "_vlo"), value("_hi", "_vhi")
+    found = found.withColumn("_v", lo + (F.col("_pos") - F.col("_lo")) * (hi - lo))
+    return found.groupBy(*GROUP).pivot("_q", list(probs)).agg(F.first("_v"))
 
 
 def approx_quantiles(values: DataFrame, probs: Mapping[str, float], accuracy: int = 10000) -> DataFrame:

@@ -22,12 +22,13 @@ from ledgerlens.operators.geometry import (
     region_centroids,
     state_centroids,
 )
-from ledgerlens.operators.ranking import largest_first, top_k
+from ledgerlens.operators.ranking import groups_at, largest_first, top_k
 from ledgerlens.operators.joins import paired_sums
 from ledgerlens.plans.model import DISTRICT_KEYS, STATE_KEYS, PaymentsModel
 from ledgerlens.plans.tables import table_store
 from ledgerlens.schemas import DISTRICT_TRANSACTIONS
-from ledgerlens.sources.extracts import read_boundary_table
+from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.sources.extracts import read_boundary_documents, read_boundary_table
 
 FALLBACK_LON = 78.9629  # map point of a state without a boundary feature
 FALLBACK_LAT = 22.5937
@@ -49,6 +50,16 @@ def load_boundaries(spark: SparkSession, source: str, store: str | None = None)
     return table_store(spark, source, store).replace(features, "boundary_features")
 
 
+def import_boundary_documents(spark: SparkSession, folder: str, names: list[str], store: str | None = None) -> DataFrame:
+    """Imports GeoJSON documents into the normalised feature table, which a rerun replaces.
+
+    Features that cannot be used are left out but keep their numbers. A missing document raises
+    before the table changes.
+    """
+    features = normalize_features(read_boundary_documents(spark, folder, names), carried=["source"])
+    return table_store(spark, folder, store).replace(features, "imported_boundaries")
+
+
 def boundary_axis_flags(spark: SparkSession, source: str) -> DataFrame:
     """Each feature's first vertex and whether it looks latitude-first."""
     return axis_flags(read_boundary_table(spark, source)).orderBy("feature_no")
@@ -194,7 +205,7 @@ def slice_kpis(spark: SparkSession, source: str, year: int | None = None, quarte
     k = snap.agg(
         F.coalesce(F.sum("total_transactions"), F.lit(0).cast("long")).alias("total_transactions"),
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_amount"),
-        F.coalesce(leader, F.lit("")).alias("top_state"))
+        F.when(F.count(F.lit(1)) == 0, F.lit("")).otherwise(leader).alias("top_state"))
     avg = F.when(F.col("total_transactions") != 0,
                  F.col("total_amount") / F.col("total_transactions")).otherwise(F.lit(0.0))
     k = k.withColumn("avg_value", avg)
@@ -207,6 +218,12 @@ def slice_kpis(spark: SparkSession, source: str, year: int | None = None, quarte
 
 # -- map layers ------------------------------------------------------------------------
 
+def _pinned_snapshot(spark: SparkSession, source: str, year, quarter, trans_type) -> DataFrame:
+    """The snapshot, computed once for a layer's rows and their range. It has one row for each state."""
+    ensure_checkpoint_dir(spark)
+    return state_snapshot(spark, source, year, quarter, trans_type).checkpoint()
+
+
 def _with_amount_range(df: DataFrame, snap: DataFrame) -> DataFrame:
     """Adds _lo and _hi, the least and greatest slice amount (0 and 1 when empty)."""
     stats = snap.agg(F.coalesce(F.min("total_amount"), F.lit(0.0)).alias("_lo"),
@@ -237,7 +254,7 @@ def _display_raw() -> Column:
 
 
 def _area_rows(spark: SparkSession, source: str, year, quarter, trans_type, keep_json: bool) -> DataFrame:
-    snap = state_snapshot(spark, source, year, quarter, trans_type)
+    snap = _pinned_snapshot(spark, source, year, quarter, trans_type)
     feats = boundary_features(spark, source, keep_json=keep_json).withColumn("_raw", _display_raw())
     feats = feats.withColumn("_match", clean_name("_raw"))
     right = snap.select(F.col("states").alias("_states"), "total_amount", "total_transactions")
@@ -267,7 +284,7 @@ def area_layer(spark: SparkSession, source: str, year: int | None = None, quarte
 def point_layer(spark: SparkSession, source: str, year: int | None = None, quarter: int | None = None,
                 trans_type: str | None = None) -> DataFrame:
     """Per state of a slice: a titled name, map point, amount, colour and pillar height."""
-    snap = state_snapshot(spark, source, year, quarter, trans_type)
+    snap = _pinned_snapshot(spark, source, year, quarter, trans_type)
     a, lo, hi = F.col("total_amount"), F.col("_lo"), F.col("_hi")
     return _with_amount_range(snap, snap).select(
         "states", title_case("states").alias("state"), "lon", "lat",
@@ -283,7 +300,7 @@ def _geometry_json() -> Column:
               .when(gtype == "MultiPolygon", F.to_json("polygons"))
               .when(gtype == "Point", F.to_json("point"))
               .otherwise(F.lit("null")))
-    head = F.to_json(F.struct(gtype.alias("type")))
+    head = F.to_json(F.struct(gtype.alias("type")), {"ignoreNullFields": "false"})
     return F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"coordinates":'), coords, F.lit("}"))
 
 
@@ -322,10 +339,17 @@ def write_enriched_features(spark: SparkSession, source: str, year: int | None =
 
 def page_district_rows(spark: SparkSession, source: str, year: int = 2022, page: int = 1,
                        size: int = 20) -> DataFrame:
-    """One page of the district table for a year, in a fixed full-row order."""
+    """One page of the district table for a year, in a fixed full-row order.
+
+    Counts per district tell which districts the page shows; only their rows are paired and
+    sorted, so a page far behind costs as much as the first one.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
     dt = PaymentsModel(spark, source).district_transactions(year)
+    shown, skipped = groups_at(dt.groupBy("states", "district").count(), ["states", "district"], (page - 1) * size, size)
     order = [F.asc_nulls_first(c) for c in
              ("states", "district", "quarter", "trans_counts", "amount", "registered_user_counts")]
-    return dt.orderBy(*order).offset((page - 1) * size).limit(size).select(*DISTRICT_TRANSACTIONS.fieldNames())
+    shown = F.broadcast(shown.toDF("_states", "_district"))  # at most `size` districts
+    rows = dt.join(shown, dt["states"].eqNullSafe(shown["_states"]) & dt["district"].eqNullSafe(shown["_district"]), "left_semi")
+    return rows.orderBy(*order).offset(skipped).limit(size).select(*DISTRICT_TRANSACTIONS.fieldNames())

@@ -18,14 +18,13 @@ from ledgerlens.operators.quality import (
     approx_quantiles,
     count_outside,
     duplicate_count,
+    exact_quantiles,
     iqr_fences,
     long_values,
     missing,
-    quantiles_of_ranked,
-    ranked_values,
 )
 from ledgerlens.schemas import BUSINESS_KEYS, EXTRACT_NAMES, MEASURES
-from ledgerlens.sources.extracts import Extracts, read_extract
+from ledgerlens.sources.extracts import Extracts, read_extract, read_stored_extract
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -56,11 +55,10 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 def profile_extracts(spark: SparkSession, source: str) -> DataFrame:
     """Profile of every column of the six extracts as stored.
 
-    Light per-row work (null checks, one aggregation per table), so the
-    scans are used as they are split.
+    Columns that no schema declares are profiled too. Light per-row work (null checks, one
+    aggregation per table), so the scans are used as they are split.
     """
-    extracts = Extracts(spark, source)
-    return _union([profile_table(n, extracts.raw(n)) for n in EXTRACT_NAMES])
+    return _union([profile_table(n, read_stored_extract(spark, source, n)) for n in EXTRACT_NAMES])
 
 
 def extract_key_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -84,15 +82,13 @@ def extract_outlier_audit(spark: SparkSession, source: str, k: float = 1.5) -> D
     """Exact interquartile fences and outlier counts for every measure of every extract.
 
     Reports both the standard upper fence (q3 + k iqr) and the original
-    rule's (q3 - k iqr), with their outlier counts; removes nothing. The
-    values go straight into a range shuffle, so the scans are used as split.
+    rule's (q3 - k iqr), with their outlier counts; removes nothing. Only
+    values near a quartile are sorted.
     """
     extracts = Extracts(spark, source)
     values = long_values(extracts.all_raw(), MEASURES)
-    ranked = ranked_values(values)
-    fences = iqr_fences(quantiles_of_ranked(ranked, {"q1": 0.25, "q3": 0.75}), k)
-    # Counted from the pinned, ranked values: the extracts are read once.
-    counts = count_outside(ranked.select(*GROUP, "value"), fences)
+    fences = iqr_fences(exact_quantiles(values, {"q1": 0.25, "q3": 0.75}), k)
+    counts = count_outside(values, fences)
     audit = _measure_list(spark, MEASURES).join(fences, list(GROUP), "left").join(counts, list(GROUP), "left")
     return audit.select(
         *GROUP, "q1", "q3", "iqr", "lower_fence", "upper_fence",

@@ -9,6 +9,8 @@ half-written one. Tables are partitioned by year, the filter most queries use.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from ledgerlens.schemas import (
 )
 from ledgerlens.session import source_store
 from ledgerlens.sources.extracts import Extracts, read_csv_extract
-from ledgerlens.sources.store import TableStore
+from ledgerlens.sources.store import NULL_PARTITION, TableStore, partition_folder
 
 ANALYSIS_TABLES = ("state_trans_user", "district_transactions", "top_transactions",
                    "state_yearly_transactions")
@@ -38,6 +40,15 @@ def table_store(spark: SparkSession, source: str, store: str | None = None) -> T
     return TableStore(spark, source_store(spark, source, store))
 
 
+# The extracts that each analysis table is built from.
+ANALYSIS_INPUTS = {
+    "state_trans_user": ("aggregated_transaction", "aggregated_user"),
+    "district_transactions": ("map_transaction", "map_user"),
+    "top_transactions": ("top_transaction", "top_user"),
+    "state_yearly_transactions": ("aggregated_transaction", "aggregated_user"),
+}
+
+
 class StoredExtracts:
     """The cleaned extracts as stored by `clean_extracts`.
 
@@ -155,19 +166,62 @@ def build_state_yearly_transactions(spark: SparkSession, source: str, store: str
     return _build(spark, source, store, "state_yearly_transactions")
 
 
+def year_digests(df: DataFrame) -> dict[str, str]:
+    """For each year's partition folder, a digest of its rows that doesn't depend on their order."""
+    # Two sums of hashes of 64 bits each, so that repeated rows count.
+    row = [F.xxhash64(F.lit(seed), *df.columns).cast("decimal(38,0)") for seed in (1, 2)]
+    sums = df.groupBy("year").agg(F.count(F.lit(1)), *[F.sum(r) for r in row])
+    # One row for each year.
+    return {partition_folder("year", r[0]): f"{r[1]}:{r[2]}:{r[3]}" for r in sums.collect()}
+
+
+def refresh_years(tables: TableStore, name: str, df: DataFrame, digests: dict[str, str]) -> None:
+    """Replaces the years of a table whose digest is not the stored one.
+
+    The digests are kept in the table's marker, in the commit that changes the rows. A
+    table without digests, or of another schema, is written as a whole.
+    """
+    now = tables.current(name)
+    known = json.loads(now.note or "{}") if now and now.schema == df.schema else {}
+    same = {year for year, digest in digests.items() if known.get(year) == digest}
+    if known == digests:
+        return
+    held = [year.partition("=")[2] for year in same]
+    years = [int(y) for y in held if y != NULL_PARTITION]
+    changed = ~F.coalesce(F.col("year").isin(years), F.lit(False)) if years else F.lit(True)
+    if NULL_PARTITION in held:
+        changed &= F.col("year").isNotNull()
+    kept = [p for p in now.parts if p.rsplit("/", 1)[-1] in same] if same else []
+    tables.replace_partitions(df.where(changed), name, "year", kept, json.dumps(digests))
+
+
 def refresh_analysis_tables(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Rebuilds the four analysis tables from the six extracts; returns their sizes.
+    """Brings the four analysis tables up to date with the six extracts; returns their sizes.
 
     Cleans and stores the extracts first, then builds every table from the
     stored cleaned tables, so each build reads compact, typed, year-
-    partitioned input instead of re-cleaning the raw files. Fails when an
+    partitioned input instead of re-cleaning the raw files. Only years in which an
+    extract's rows have changed are written anew; a late row costs one year. Fails when an
     extract is missing, before anything is written.
     """
     tables = table_store(spark, source, store)
-    store_clean_extracts(spark, source, tables)
+    extracts = Extracts(spark, source)
+    cleaned = {name: extracts.clean(name) for name in EXTRACT_NAMES}  # all resolve before any write
+    digests: dict[str, dict[str, str]] = {}
+
+    def digest(name: str) -> None:
+        digests[name] = year_digests(cleaned[name])
+
+    run_all([lambda n=name: digest(n) for name in EXTRACT_NAMES])
+    run_all([lambda n=name: refresh_years(tables, f"clean_{n}", cleaned[n], digests[n]) for name in EXTRACT_NAMES])
     model = PaymentsModel(spark, StoredExtracts(tables))
-    run_all([lambda n=name: tables.replace(_analysis_table(model, n), n, partition_by=["year"])
-             for name in ANALYSIS_TABLES])
+
+    def rebuild(name: str) -> None:
+        inputs = [digests[n] for n in ANALYSIS_INPUTS[name]]
+        years = {year: " ".join(d.get(year, "-") for d in inputs) for year in set().union(*inputs)}
+        refresh_years(tables, name, _analysis_table(model, name), years)
+
+    run_all([lambda n=name: rebuild(n) for name in ANALYSIS_TABLES])
     sizes = [
         tables.read(name).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
@@ -189,9 +243,10 @@ ID_TABLES = {
 def build_id_tables(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Stores the three paired tables with a dense surrogate id; returns district_level.
 
-    Each table is created with its declared schema when absent. Its rows are
-    the paired table's rows, each once, numbered 1..n; a rerun publishes a
-    fresh numbering instead of appending the same rows a second time.
+    Each table is created with its declared schema when absent. Rows that it does
+    not hold yet are appended and numbered on from its greatest id; of k equal
+    rows, those beyond the stored ones are new. Stored rows keep their ids, and a rerun on
+    unchanged extracts changes nothing.
     """
     tables = table_store(spark, source, store)
     model = PaymentsModel(spark, source)
@@ -199,8 +254,14 @@ def build_id_tables(spark: SparkSession, source: str, store: str | None = None)
     def build(name: str, base: str, schema) -> None:
         declared = with_id(schema)
         tables.create_if_absent(name, declared)
-        rows = with_row_ids(_analysis_table(model, base))
-        tables.replace(rows.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]), name)
+        rows = _analysis_table(model, base).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        stored = tables.read(name)
+        greatest = stored.agg(F.max("id")).first()[0] or 0
+        # Counts equal rows on both sides, whatever their order and number.
+        new = rows.exceptAll(stored.drop("id")) if greatest else rows
+        numbered = with_row_ids(new, start=greatest + 1)
+        if not numbered.isEmpty():
+            tables.append(numbered, name)
 
     run_all([lambda n=name, b=base, s=schema: build(n, b, s) for name, (base, schema) in ID_TABLES.items()])
     return tables.read("district_level")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -42,15 +44,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def store_root(spark: SparkSession) -> str:
     """Root folder of the stored tables: `spark.ledgerlens.store`, else the warehouse.
 
-    On several machines a warehouse that nobody has set up is a folder of one of them. So a
-    cluster that names no shared folder at all raises.
+    On several machines the warehouse that Spark takes by default is a folder of one of them, so a
+    cluster on which neither is set raises.
     """
     root = _conf(spark, STORE_CONF)
     if not root:
-        root = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/ledgerlens"
-        local = spark.sparkContext.master.startswith("local") or not root.startswith(("file:", "/"))
-        if not local and not _conf(spark, "spark.checkpoint.dir"):
+        warehouse = _conf(spark, "spark.sql.warehouse.dir").rstrip("/")
+        unset = warehouse.removeprefix("file:").replace("//", "/") == f"{os.getcwd()}/spark-warehouse"
+        if unset and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ValueError(f"set {STORE_CONF} to a folder that all machines share")
+        root = f"{warehouse}/ledgerlens"
     return root.rstrip("/")
 
 

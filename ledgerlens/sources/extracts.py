@@ -8,8 +8,10 @@ not matter. Cleaning (names, NaN) is a separate, lazy step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +89,15 @@ def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
             raise FileNotFoundError(f"extract {name!r} not found under {source}") from parquet_error
 
 
+def read_stored_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One raw extract with all columns and types that its files have; a CSV file has the declared ones."""
+    declared = read_extract(spark, source, name)
+    try:
+        return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    except AnalysisException:
+        return declared
+
+
 def clean_extract(df: DataFrame) -> DataFrame:
     """The cleaned form of a raw extract: one output row per input row.
 
@@ -133,6 +144,35 @@ def read_boundary_table(spark: SparkSession, source: str, name: str = "state_bou
     return spark.read.schema(BOUNDARY_TABLE).parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def read_boundary_documents(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The features of the named GeoJSON documents: feature_no, source, feature.
+
+    A document is one FeatureCollection, over any number of lines, or has a feature on each
+    line. Features are numbered from 1 without gaps: documents in the binary order of their names, features in
+    document order. One task reads a document, as its features can only be told apart from its start on.
+    """
+    documents = None
+    for name in sorted(set(names), key=str.encode):
+        try:
+            text = spark.read.text(f"{folder.rstrip('/')}/{name}", wholetext=True)
+        except AnalysisException as error:
+            raise FileNotFoundError(f"no document {name!r} in {folder}") from error
+        text = text.select(F.lit(name).alias("source"), F.col("_metadata.file_name").alias("_file"), "value")
+        documents = text if documents is None else documents.unionByName(text)
+    if documents is None:
+        return spark.createDataFrame([], BOUNDARY_TABLE)
+    whole = F.from_json("value", "type string, features array<string>")
+    lines = F.filter(F.split("value", r"\r?\n"), lambda line: F.trim(line) != "")
+    features = F.when(whole["type"] == "FeatureCollection", F.coalesce(whole["features"], F.array().cast("array<string>"))).otherwise(lines)
+    listed = documents.select("source", "_file", features.alias("_features"))
+    # One row for each document.
+    before = Window.orderBy("source", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = listed.select("source", "_file", F.size("_features").alias("_n")).select(
+        "source", "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    placed = listed.join(F.broadcast(starts), ["source", "_file"]).select("source", "_before", F.posexplode("_features").alias("_at", "feature"))
+    return placed.select((F.col("_before") + F.col("_at") + 1).alias("feature_no"), "source", "feature")
+
+
 def read_geojson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Line-delimited GeoJSON: one feature per line, numbered in file order.
 

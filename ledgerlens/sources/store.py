@@ -120,15 +120,15 @@ class TableStore:
         self.write_version(df, name, version)
         self.publish(name, version, df.schema, [*(now.parts if now else []), f"version={version}"], note)
 
-    def replace_partitions(self, df: DataFrame, name: str, column: str, kept: Sequence[str]) -> None:
-        """Publishes the partitions of `df` together with the data folders in `kept`."""
+    def replace_partitions(self, df: DataFrame, name: str, column: str, kept: Sequence[str], note: str | None = None) -> None:
+        """Publishes the partitions of `df` together with the data folders in `kept`, and sets the table's note."""
         version = self.new_version()
         self.write_version(df, name, version, [column])
         # One row per partition: bounded by the values of the partition column.
         values = [row[0] for row in self.read_parts(name, df.schema, [f"version={version}"])
                   .select(column).distinct().collect()]
         fresh = [f"version={version}/{partition_folder(column, v)}" for v in values]
-        self.publish(name, version, df.schema, [*kept, *fresh])
+        self.publish(name, version, df.schema, [*kept, *fresh], note)
 
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Publishes an empty table with the declared schema when none exists."""

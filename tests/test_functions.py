@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,11 @@ def test_color_ramp_and_elevation(spark):
         elevation(F.col("a"), F.lit(300.0), 20000).alias("point")).first()
     assert math.isclose(e["area"], 298.2107, abs_tol=1e-4)
     assert math.isclose(e["point"], 295.5665, abs_tol=1e-4)
+
+
+def test_rounding_equals_pythons_for_all_sizes(spark):
+    draw = random.Random(4)
+    values = [draw.choice([-1, 1]) * draw.random() * 10 ** draw.uniform(-3, 17) for _ in range(60_000)]
+    values += [draw.randrange(10**9) / 8 for _ in range(5000)] + [0.0, 2.675, 0.125, 0.375, -0.125, 0.995, 2.0**53, 1e300, 45_035_996_273_704.625]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_half_even("v", 2).alias("r")).collect()
+    assert [(v, r) for v, r in rows if r != round(v, 2)] == []

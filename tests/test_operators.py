@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.growth import calendar_growth, previous_row_growth
@@ -176,3 +177,13 @@ def test_every_pair_is_formed_once(spark):
     right = spark.createDataFrame([(k, j) for k, j in itertools.product(["a", None, "b"], range(2))],
                                   "k string, j int")
     assert pair_join(left, right, ["k"]).count() == 2 * 3 * 2
+
+
+def test_bracketed_quartiles_equal_sorting_everything(spark):
+    draw = np.random.default_rng(8)
+    columns = {"few": [3.0, 1.0], "one": [7.0], "same": [2.0] * 500, "many": draw.normal(0, 1e6, 30_000).round(), "skewed": draw.zipf(1.5, 20_000).astype(float)}
+    rows = [("t", name, float(v)) for name, values in columns.items() for v in values]
+    values = spark.createDataFrame(rows, "table_name string, column_name string, value double").repartition(7)
+    for accuracy in (100, 10_000):
+        found = {r["column_name"]: (r["q1"], r["q3"], r["top"]) for r in exact_quantiles(values, {"q1": 0.25, "q3": 0.75, "top": 1.0}, accuracy).collect()}
+        assert found == {n: pytest.approx(tuple(np.quantile(v, [0.25, 0.75, 1.0])), rel=1e-15) for n, v in columns.items()}
