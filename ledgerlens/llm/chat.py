@@ -36,10 +36,19 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("bigint").alias("tokens"))).cast(PART)
 
 
-def _flat(part: Column) -> Column:
-    """A part as text: itself, or a placeholder that names its type."""
-    placeholder = F.concat(F.lit("<|"), F.regexp_replace(F.lower(F.coalesce(part["type"], F.lit("unknown"))), "[^a-z_]+", "_"), F.lit("|>"))
-    return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+def _flat(parts: Column) -> Column:
+    """All parts as one text: texts escaped, and placeholders that name the type of other parts.
+
+    Neighbouring texts are joined before they are escaped, so a control string cannot come in pieces.
+    """
+    def add(done: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), F.regexp_replace(F.lower(F.coalesce(part["type"], F.lit("unknown"))), "[^a-z_]+", "_"), F.lit("|>"))
+        text = F.struct(done["closed"].alias("closed"), F.concat(done["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
+        other = F.struct(F.concat(done["closed"], escape(done["open"]), placeholder).alias("closed"), F.lit("").alias("open"))
+        return F.when(part["type"] == "text", text).otherwise(other)
+
+    start = F.struct(F.lit("").alias("closed"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, add, lambda done: F.concat(done["closed"], escape(done["open"])))
 
 
 def format_conversations(turns: DataFrame, learn_from: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -54,7 +63,7 @@ def format_conversations(turns: DataFrame, learn_from: tuple[str, ...] = ("assis
     """
     parts = F.coalesce("parts", F.array().cast(PART))
     rows = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.array_join(F.transform(parts, _flat), "").alias("content"),
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), _flat(parts).alias("content"),
         F.transform(F.filter(parts, lambda p: ~p["type"].eqNullSafe(F.lit("text"))), lambda p: F.struct(p["type"], p["uri"], p["tokens"])).alias("files"))
     rows = rows.withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)))
     rows = rows.withColumn("whole", F.concat("head", "content", F.lit(END)))

@@ -124,6 +124,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def repeat_by_mix(docs: DataFrame) -> DataFrame:
     """`docs` with each document as often as the mix reads it; unread ones go."""
-    mixed = mix_sources(docs, word_count(text_of()), letter_share(text_of()))
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_row"))
+    mixed = mix_sources(rows, word_count(text_of()), letter_share(text_of()))
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mixed.where("copies > 0").withColumn("_copy", copies).select(*docs.columns)
+    return mixed.where("copies > 0").withColumn("_copy", copies).select("_row.*")

@@ -32,13 +32,28 @@ BASE = KINDS[:3]
 # Weak parts: an upper-case id, a 40-character key, and the address of a service.
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,32}(?![A-Za-z0-9])")
 SECRET = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
-ENDPOINT = re.compile(r"\bhttps?://[A-Za-z0-9.-]+(?::[0-9]+)?|\b[a-z0-9-]+(?:\.[a-z0-9-]+)*\.(?:amazonaws\.com|windows\.net|googleapis\.com)\b")
+ADDRESS = re.compile(r"\bhttps?://[A-Za-z0-9.-]+(?::[0-9]+)?")
+HOST = re.compile(r"[a-z0-9.-]+")
+SERVICE = re.compile(r"\.(?:amazonaws\.com|windows\.net|googleapis\.com)\b")
 
 BLANK = re.compile(r"\n(?:[^\S\n]*\n)+")
 
 Span = tuple[int, int]
 
 
+def _endpoints(text: str) -> list[Span]:
+    """Web addresses, and hosts of known services outside of them. Each part of the text is read once."""
+    addresses = [m.span() for m in ADDRESS.finditer(text)] if "://" in text else []
+    hosts = []
+    if SERVICE.search(text):
+        for host in HOST.finditer(text):
+            ends = [m.end() for m in SERVICE.finditer(text, *host.span())]
+            start = host.end() - len(host[0].lstrip(".-"))
+            if ends and start < ends[-1]:
+                hosts.append((start, ends[-1]))
+    return sorted(addresses + [h for h, inside in zip(hosts, _near(hosts, addresses, -1)) if not inside])
+
+
 def _near(spans: list[Span], parts: list[Span], scope: int) -> np.ndarray:
     """For each span, whether one of the parts lies within `scope` characters of it."""
     if not spans or not parts:
@@ -76,7 +91,7 @@ def scan(text: str, scope: int = 300) -> list[tuple[str, int, int]]:
 
     strong = [s for kind in BASE for s in found[kind]]
     weak = {kind: [m.span() for m in pattern.finditer(text)] for kind, pattern in (("identifier", IDENTIFIER), ("secret", SECRET))}
-    weak["endpoint"] = [m.span() for m in ENDPOINT.finditer(text)] if "." in text else []
+    weak["endpoint"] = _endpoints(text)
     for kind, spans in weak.items():
         covered = _near(spans, strong, -1)
         weak[kind] = [s for s, c in zip(spans, covered) if not c]
