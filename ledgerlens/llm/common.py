@@ -48,6 +48,14 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str
     return keyed(rows).join(keyed(per_key), ["_deal", *keys], how).drop("_deal")
 
 
+def broadcast_keys(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """`keys`, a stored table of one or two numbers a row, marked for broadcast if it has at most `most` rows.
+
+    Beyond that, Spark chooses the join.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """The rows of sorted batches, so that no group of equal first `keys` columns is torn apart.
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import join_per_key, pin, read_table, text_of, without_ids
+from ledgerlens.llm.common import broadcast_keys, join_per_key, pin, read_table, text_of, without_ids
 
 ORDER = 5
 BITS = 12  # of a character's class
@@ -186,7 +186,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9,
     texts have no perplexity and stay, as does everything when no text is
     trusted. Rows that repeat a key are judged together.
     """
-    trusted = trusted.select(F.col(key).alias("_trusted")).where("_trusted IS NOT NULL").distinct()
+    trusted = broadcast_keys(pin(trusted.select(F.col(key).alias("_trusted")).where("_trusted IS NOT NULL").distinct()))
     held = F.pmod(F.xxhash64(key), F.lit(5)) == 0
     learned = docs.select(key, text).where(~held).join(trusted, docs[key] == trusted["_trusted"], "left_semi")
     model = train(learned.select(text_of(text).cast("binary").alias("text")))
