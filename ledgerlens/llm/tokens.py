@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 _MARK = b"\x01"
+# Small Latin letters, then ASCII marks. In this form a word needs no normalising.
+_PLAIN = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-/:-@\\[-`{-~]*)")
 
 
 def word_tokenizer_path() -> str:
@@ -19,40 +22,79 @@ def word_tokenizer_path() -> str:
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words.
 
-    Fits tokenizers that drop white space and never join what it separates.
-    Words that are new in a text go to the tokenizer in one call, with a mark of
-    known id between them. The memory is emptied once it holds `cache_words` words.
+    Fits tokenizers that drop white space and never join what it separates. One that also turns letters
+    small and tells them from punctuation learns most new words faster: their letters go straight
+    to its vocabulary, once for all the marks that follow them. Other new
+    words of a text go to the tokenizer in one call, with a mark of known id between them.
+
+    The memory has two halves of `cache_words` words. When one is full, the other is
+    emptied and filled with the words that come up from then on, so frequent words stay.
     """
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 500_000):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._limit = cache_words
         self._known: dict[bytes, bytes] = {}
+        self._before: dict[bytes, bytes] = {}
+        self._letters: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
         (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
+        # How the tokenizer writes the bytes of Latin-1 letters in its vocabulary.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {i: spell(chr(i))[0][0] for i in range(0x61, 0x100)}
+        samples = {"abc": "", "d\u00e9j\u00e0": "...", "it": "',"}
+        self._plain = all(self._encode((k.upper() + v).encode()).tobytes() == self._spelt(k) + self._encode(v.encode()).tobytes()
+                          for k, v in samples.items())
 
     def _encode(self, text: bytes) -> np.ndarray:
         (found,) = self._tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
+    def _spelt(self, letters: str) -> bytes:
+        spelt = letters if letters.isascii() else letters.translate(self._spelling)
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(spelt)])
+
     def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        for w in words if len(plain) < len(words) else ():
+        rest = []
+        if len(self._letters) > self._limit:
+            self._letters = {}
+        for w in words:
+            plain = self._plain and _PLAIN.fullmatch(w.decode("utf-8", "replace").lower())
+            if not plain or _MARK in w:
+                rest.append(w)
+                continue
+            letters, marks = plain.groups()
+            if letters not in self._letters:
+                self._letters[letters] = self._spelt(letters)
+            if marks not in self._marks:
+                if len(self._marks) > 10_000:
+                    self._marks = {"": b""}
+                self._marks[marks] = self._encode(marks.encode()).tobytes()
+            self._known[w] = self._letters[letters] + self._marks[marks]
+        alone = [w for w in rest if _MARK in w]
+        for w in alone:
             self._known[w] = self._encode(w).tobytes()
-        ids = self._encode((b" " + _MARK + b" ").join(plain))
-        ends = [*np.flatnonzero(ids == self._mark).tolist(), len(ids)]
-        data, start = ids.tobytes(), 0
-        for w, end in zip(plain, ends):
-            self._known[w] = data[4 * start:4 * end]
-            start = end + 1
+        together = [w for w in rest if _MARK not in w] if alone else rest
+        if together:
+            ids = self._encode((b" " + _MARK + b" ").join(together))
+            ends = [*np.flatnonzero(ids == self._mark).tolist(), len(ids)]
+            data, start = ids.tobytes(), 0
+            for w, end in zip(together, ends):
+                self._known[w] = data[4 * start:4 * end]
+                start = end + 1
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         if len(self._known) > self._limit:
-            self._known = {}
+            self._known, self._before = {}, self._known
         words = text.split()
-        new = {w for w in words if w not in self._known}
-        if new:
-            self._learn(list(new))
+        missing = set(words).difference(self._known)
+        if missing:
+            new = missing.difference(self._before)
+            self._known.update([(w, self._before[w]) for w in missing - new])
+            if new:
+                self._learn(list(new))
         return b"".join(map(self._known.__getitem__, words))
 
 
