@@ -31,7 +31,7 @@ class WordTokenizer:
     emptied and filled with the words that come up from then on, so frequent words stay.
     """
 
-    def __init__(self, path: str, cache_words: int = 500_000):
+    def __init__(self, path: str, cache_words: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._limit = cache_words
@@ -57,7 +57,7 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         rest = []
-        if len(self._letters) > self._limit:
+        if 2 * len(self._letters) > self._limit:
             self._letters = {}
         for w in words:
             plain = self._plain and _PLAIN.fullmatch(w.decode("utf-8", "replace").lower())
