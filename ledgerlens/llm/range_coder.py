@@ -1,11 +1,13 @@
 """An adaptive range coder for token ids that codes many blocks in step.
 
-Each block starts with an empty model. For the next id, the ids that last followed
-the two and the one preceding ids are predicted (order 2 and order 1), each with a
-share of the code range that follows its recent success. The rest of the range goes to
-all ids by how often their upper byte occurred in the block (order 0).
-
-A step codes one id of every block, so the arithmetic runs on whole numpy columns.
+Each block starts with an empty model. An id is predicted by how often it came before in
+the block: after the same two ids (order 2), after the same one (order 1) and anywhere
+(order 0). Each order gets a share of the code range that shrinks with the number of
+different ids its context has had; what is left goes to all ids alike. The
+longest context that knows an id codes it.
+
+The counts are renewed whenever a block has doubled, so each renewal is one sort
+of its ids. The arithmetic runs on whole numpy columns, one id of every block at a time.
 """
 
 from __future__ import annotations
@@ -13,79 +15,102 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK_IDS = 8192
-_SLOTS = 2048  # contexts remembered for each order
-_SCALE = 16  # bits of the range that predictions share
-_LOW_WORD = np.uint64(0xFFFFFFFF)
+_IDS = 1 << 16
+_SLOTS = 1 << 13  # contexts told apart in each order
+_SCALE = 31  # bits of the code range that the orders share
+_LOW = 0xFFFFFFFF
+_LOW_WORD = np.uint64(_LOW)
 _WORD = np.uint64(32)
-_BYTE = np.uint64(8)
-
-
-class _Model:
-    """Predictions for one position of every block."""
-
-    def __init__(self, blocks: int):
-        self.lanes = np.arange(blocks)
-        self.base, self.bytes, self.edges = self.lanes * _SLOTS, self.lanes * 256, self.lanes * 257
-        self.next2 = np.full(blocks * _SLOTS, -1, np.int32)
-        self.next1 = np.full(blocks * _SLOTS, -1, np.int32)
-        self.trust2 = np.full(blocks, 1 << 14, np.int64)
-        self.trust1 = np.full(blocks, 1 << 13, np.int64)
-        self.counts = np.ones(blocks * 256, np.int64)
-        self.before = self.last = np.zeros(blocks, np.int64)
-        self.step = 0
-
-    def predict(self) -> None:
-        if self.step & (self.step - 1) == 0 or self.step % 512 == 0:
-            total = np.cumsum(self.counts.reshape(-1, 256), axis=1)
-            upto = np.zeros((len(self.lanes), 257), np.int64)
-            upto[:, 1:] = total * (4096 - 256) // total[:, -1:]
-            upto += np.arange(257)  # no byte is impossible
-            self.upto = upto.ravel()
-            self.sorted = (upto[:, :-1] + (self.lanes << 13)[:, None]).ravel()
-        self.slot2 = self.base + ((self.before * 40503 ^ self.last * 2654435761) >> 7 & _SLOTS - 1)
-        self.slot1 = self.base + ((self.last ^ self.last >> 11) & _SLOTS - 1)
-        self.guess2, self.guess1 = self.next2.take(self.slot2), self.next1.take(self.slot1)
-        self.share2 = self.trust2 * (self.guess2 >= 0)
-        self.share1 = self.trust1 * ((self.guess1 >= 0) & (self.guess1 != self.guess2))
-        self.guessed = self.share2 + self.share1
-        self.rest = (1 << _SCALE) - self.guessed
-
-    def _upper(self, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of an upper byte's part of the range."""
-        at = self.edges + upper
-        first = self.upto.take(at) * self.rest >> 12
-        return self.guessed + first, (self.upto.take(at + 1) * self.rest >> 12) - first
-
-    def _or_guess(self, hit2: np.ndarray, hit1: np.ndarray, start: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The parts of ids that were guessed, and the given ones otherwise, in units of 2^-24."""
-        for hit, first, share in ((hit1, self.share2, self.share1), (hit2, None, self.share2)):
-            at = np.flatnonzero(hit)
-            start[at] = 0 if first is None else first[at] << 8
-            width[at] = share[at] << 8
-        return start, width
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of the ids' parts of the range."""
-        start, width = self._upper(ids >> 8)
-        return self._or_guess(ids == self.guess2, (ids == self.guess1) & (self.share1 > 0), (start << 8) + (ids & 255) * width, width)
-
-    def find(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids whose parts hold the given points, with start and width of these parts."""
-        hit2, guessed = point < self.share2 << 8, point < self.guessed << 8
-        count = ((np.maximum((point >> 8) - self.guessed, 0) + 1 << 12) - 1) // self.rest
-        upper = np.searchsorted(self.sorted, count + (self.lanes << 13), "right") - 1 - self.bytes
-        start, width = self._upper(upper)
-        lower = (point - (start << 8)) // np.maximum(width, 1)
-        ids = np.where(guessed, np.where(hit2, self.guess2, self.guess1), (upper << 8) + lower)
-        return ids, *self._or_guess(hit2, guessed & ~hit2, (start << 8) + lower * width, width)
-
-    def learn(self, ids: np.ndarray) -> None:
-        self.trust2 += ((ids == self.guess2) * 40000 + 200 - self.trust2 >> 5) * (self.share2 > 0)
-        self.trust1 += ((ids == self.guess1) * 20000 + 200 - self.trust1 >> 5) * (self.share1 > 0)
-        self.next2[self.slot2] = self.next1[self.slot1] = ids
-        self.counts[self.bytes + (ids >> 8)] += 16
-        self.before, self.last = self.last, ids
-        self.step += 1
+
+
+def _contexts(before: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+    """The contexts of orders 2, 1 and 0 that follow two ids."""
+    return [(before * 40503 + last * 30011 >> 3) & _SLOTS - 1, last & _SLOTS - 1, np.zeros_like(last)]
+
+
+def _contexts_within(ids: np.ndarray) -> list[np.ndarray]:
+    """The contexts of every id of each row."""
+    padded = np.pad(ids, ((0, 0), (2, 0)))
+    return _contexts(padded[:, :-2], padded[:, 1:-1])
+
+
+def _segments(steps: int) -> list[tuple[int, int]]:
+    """Stretches of a block that are coded with the same counts."""
+    edges = [0, 16]
+    while edges[-1] < steps:
+        edges.append(2 * edges[-1])
+    return [(a, min(b, steps)) for a, b in zip(edges, edges[1:]) if a < steps]
+
+
+class _Counts:
+    """What each block's ids so far predict, at all orders.
+
+    An entry describes an id in its context: the id, how many of the context's ids are
+    smaller, and how many are the same. It is repeated for each of the latter, so
+    that a place among a context's ids leads straight to its entry. A context is described by
+    its share of the range in 4096ths, the number of its ids, and its first entry.
+    """
+
+    def __init__(self, ids: np.ndarray):
+        blocks, seen = ids.shape
+        self.keys, self.known = [], []
+        self.uniform = 3 * ids.size
+        self.entries = np.empty(self.uniform + _IDS, np.int64)
+        self.entries[self.uniform:] = np.arange(_IDS) * (1 + _IDS) | 1 << 33
+        for order, contexts in enumerate(_contexts_within(ids)):
+            slots, start = 1 if order == 2 else _SLOTS, order * ids.size
+            keys = np.sort((contexts << 16 | ids).astype(np.uint32), axis=1)
+            new = np.ones(keys.shape, bool)
+            np.not_equal(keys[:, 1:], keys[:, :-1], out=new[:, 1:])
+            at = np.flatnonzero(new)
+            key = keys.ravel()[at].astype(np.int64)
+            slot = at // max(seen, 1) * slots + (key >> 16)
+            heads = np.flatnonzero(np.diff(slot, prepend=-1))  # each context's first different id
+            kinds, first = np.diff(heads, append=len(at)), at[heads]
+            total, same = np.diff(first, append=keys.size), np.diff(at, append=keys.size)
+            self.entries[start:start + ids.size] = np.repeat(key & _IDS - 1 | at - np.repeat(first, kinds) << 16 | same << 33, same)
+            known = np.zeros(blocks * slots, np.int64)
+            # At least a 32nd is left to lower orders.
+            known[slot[heads]] = np.minimum(total * 4096 // (total + kinds), 3968) << 50 | total << 32 | first + start
+            self.keys.append(keys)
+            self.known.append(known)
+
+    def split(self, contexts: list[np.ndarray], lanes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each order and for the rest: start and width of its part of the range, its first entry and their number."""
+        start, width, context = (np.empty((4, *lanes.shape), np.int64) for _ in range(3))
+        left, start[0] = 1 << _SCALE, 0
+        for order in range(3):
+            context[order] = self.known[order].take(lanes if order == 2 else lanes * _SLOTS + contexts[order])
+            np.right_shift(left * (context[order] >> 50), 12, out=width[order])
+            left = left - width[order]
+            np.add(start[order], width[order], out=start[order + 1])
+        width[3], context[3] = left, _IDS << 32 | self.uniform
+        return start, width, context
+
+    def find(self, ids: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest context that knows each id, and the id's entry there."""
+        order, entry = np.full(ids.shape, 3), self.uniform + ids
+        for k in (2, 1, 0):
+            wanted = (contexts[k] << 16 | ids).astype(np.uint32)
+            for lane, keys in enumerate(self.keys[k]):
+                if len(keys):
+                    place = np.searchsorted(keys, wanted[lane])
+                    known = keys.take(place, mode="clip") == wanted[lane]
+                    order[lane][known] = k
+                    entry[lane][known] = place[known] + (k * len(ids) + lane) * len(keys)
+        return order, self.entries.take(entry)
+
+
+def _size(context: np.ndarray) -> np.ndarray:
+    """The number of a context's ids."""
+    return context >> 32 & 4 * _IDS - 1
+
+
+def _part(entry: np.ndarray, start: np.ndarray, width: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and width of an entry's part of the range, given those of its context."""
+    below, size = entry >> 16 & 2 * _IDS - 1, _size(context)
+    lower = below * width // size
+    return start + lower, (below + (entry >> 33)) * width // size - lower
 
 
 def _narrow(low: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -99,22 +124,28 @@ def _narrow(low: np.ndarray, width: np.ndarray) -> np.ndarray:
 
 def encode(ids: np.ndarray) -> list[bytes]:
     """Codes each row of a matrix of ids below 65536 as a block of its own."""
+    ids = np.ascontiguousarray(ids, np.int64)
     blocks, steps = ids.shape
-    model, columns = _Model(blocks), np.ascontiguousarray(ids.T, np.int64)
+    contexts, lanes = _contexts_within(ids), np.arange(blocks)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
     words, used = np.zeros((blocks, steps + 2), "<u4"), np.zeros(blocks, np.int64)
-    for column in columns:
-        model.predict()
-        start, size = model.interval(column)
-        unit = width >> np.uint64(24)
-        low += unit * start.astype(np.uint64)
-        width = unit * size.astype(np.uint64)
-        full = _narrow(low, width)
-        words[full, used[full]] = low[full] >> _WORD
-        used[full] += 1
-        low[full] <<= _WORD
-        model.learn(column)
-    words[model.lanes, used], words[model.lanes, used + 1] = low >> _WORD, low & _LOW_WORD
+    for a, b in _segments(steps):
+        counts = _Counts(ids[:, :a])
+        for at in range(a, b, 512):  # bounds the memory of one round
+            columns = slice(at, min(at + 512, b))
+            here = [c[:, columns] for c in contexts]
+            order, entry = counts.find(ids[:, columns], here)
+            start, size, context = (np.take_along_axis(x, order[None], 0)[0] for x in counts.split(here, np.broadcast_to(lanes[:, None], order.shape)))
+            start, size = (np.ascontiguousarray(x.T).astype(np.uint64) for x in _part(entry, start, size, context))
+            for first, part in zip(start, size):
+                unit = width >> np.uint64(_SCALE)
+                low += unit * first
+                width = unit * part
+                full = _narrow(low, width)
+                words[full, used[full]] = low[full] >> _WORD
+                used[full] += 1
+                low[full] <<= _WORD
+    words[lanes, used], words[lanes, used + 1] = low >> _WORD, low & _LOW_WORD
     return [w[:n + 2].tobytes() for w, n in zip(words, used)]
 
 
@@ -124,19 +155,26 @@ def decode(coded: list[bytes], steps: int) -> np.ndarray:
     words = np.zeros((blocks, max(map(len, coded)) // 4 + 1), np.uint64)
     for row, data in zip(words, coded):
         row[:len(data) // 4] = np.frombuffer(data, "<u4")
-    model, out = _Model(blocks), np.zeros((steps, blocks), np.int64)
+    lanes, out = np.arange(blocks), np.zeros((steps, blocks), np.int64)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
     code, used = words[:, 0] << _WORD | words[:, 1], np.full(blocks, 2)
-    for step in range(steps):
-        model.predict()
-        unit = width >> np.uint64(24)
-        ids, start, size = model.find(((code - low) // unit).astype(np.int64))
-        low += unit * start.astype(np.uint64)
-        width = unit * size.astype(np.uint64)
-        full = _narrow(low, width)
-        low[full] <<= _WORD
-        code[full] = code[full] << _WORD | words[full, np.minimum(used[full], words.shape[1] - 1)]
-        used[full] += 1
-        model.learn(ids)
-        out[step] = ids
+    before = last = np.zeros(blocks, np.int64)
+    for a, b in _segments(steps):
+        counts = _Counts(np.ascontiguousarray(out[:a].T))
+        for step in range(a, b):
+            starts, widths, known = counts.split(_contexts(before, last), lanes)
+            unit = width >> np.uint64(_SCALE)
+            point = np.minimum(((code - low) // unit).astype(np.int64), (1 << _SCALE) - 1)
+            at = (point >= starts[1:]).sum(axis=0) * blocks + lanes
+            start, share, context = starts.take(at), widths.take(at), known.take(at)
+            entry = counts.entries.take((context & _LOW) + ((point - start + 1) * _size(context) - 1) // share)
+            start, share = _part(entry, start, share, context)
+            low += unit * start.astype(np.uint64)
+            width = unit * share.astype(np.uint64)
+            full = _narrow(low, width)
+            low[full] <<= _WORD
+            code[full] = code[full] << _WORD | words[full, np.minimum(used[full], words.shape[1] - 1)]
+            used[full] += 1
+            before, last = last, entry & _IDS - 1
+            out[step] = last
     return out.T
