@@ -51,38 +51,51 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarra
 
 
 def scan_list(queries: np.ndarray, vectors: np.ndarray, k: int, looseness: float = 2.1) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (query, vector) that survive the adaptive scan of rotated columns."""
+    """Index pairs (query, vector) that may be among a query's `k` nearest, by an adaptive scan of rotated columns.
+
+    Distances are in single precision and all tests allow for its error, since
+    they only decide which pairs are worth an exact product.
+    """
     width = queries.shape[1]
+    if len(vectors) <= k:
+        return np.divmod(np.arange(len(queries) * len(vectors)), len(vectors))
+    scale = max(np.abs(queries).max(), np.abs(vectors).max()) or 1.0
+    queries, vectors = (queries / scale).astype(np.float32), (vectors / scale).astype(np.float32)
+    slack = np.float32(1e-5) * ((queries ** 2).sum(axis=1) + (vectors ** 2).sum(axis=1).max())
 
     def part(block: slice) -> np.ndarray:
         a, b = queries[:, block], vectors[:, block]
-        return np.maximum((a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T, 0)
-
-    first = part(slice(0, BLOCK))
-    if len(vectors) <= k or width <= BLOCK:
-        return np.divmod(np.arange(first.size), len(vectors))
-    # The exact distances of the k most promising vectors bound the k-th distance.
-    likely = np.argpartition(first, k - 1, axis=1)[:, :k]
-    bound = ((queries[:, None] - vectors[likely]) ** 2).sum(axis=2).max(axis=1)
-
-    def within(distances: np.ndarray, bounds: np.ndarray, seen: int) -> np.ndarray:
-        if seen == width:
-            return distances <= bounds * (1 + 1e-9) + 1e-12
-        return distances * (width / seen) <= bounds * (1 + looseness / sqrt(seen)) ** 2 + 1e-12
-
-    distances, seen = first, BLOCK
-    alive = within(distances, bound[:, None], seen)
+        out = (-2 * a) @ b.T
+        out += (a ** 2).sum(axis=1)[:, None]
+        out += (b ** 2).sum(axis=1)
+        return out
+
+    seen = min(BLOCK, width)
+    distances = part(slice(0, seen))
+    # The distances of the k most promising vectors bound the k-th distance.
+    likely = np.argpartition(distances, k - 1, axis=1)[:, :k]
+    bound = ((queries[:, None] - vectors[likely]) ** 2).sum(axis=2).max(axis=1) + slack
+
+    def limit() -> np.ndarray:
+        """The greatest distance over the columns seen so far that is still likely to end within the bound."""
+        return bound if seen == width else bound * np.float32((1 + looseness / sqrt(seen)) ** 2 * seen / width)
+
+    alive = distances <= limit()[:, None]
     while seen < width and alive.mean() > 0.05:  # as a matrix product while many are left
         block = slice(seen, min(seen + BLOCK, width))
-        distances, seen = distances + part(block), block.stop
-        alive &= within(distances, bound[:, None], seen)
+        distances += part(block)
+        seen = block.stop
+        alive &= distances <= limit()[:, None]
     np.put_along_axis(alive, likely, True, axis=1)
+    if seen == width:
+        distances[~alive] = np.inf
+        return np.nonzero(distances <= (np.partition(distances, k - 1, axis=1)[:, k - 1] + 2 * slack)[:, None])
     q, v = np.nonzero(alive)
     distances = distances[q, v]
     while seen < width:
         block = slice(seen, min(seen + BLOCK, width))
         distances, seen = distances + ((queries[q, block] - vectors[v, block]) ** 2).sum(axis=1), block.stop
-        near = within(distances, bound[q], seen)
+        near = distances <= limit()[q]
         q, v, distances = q[near], v[near], distances[near]
     return q, v
 
