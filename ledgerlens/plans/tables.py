@@ -129,12 +129,13 @@ def clean_extracts(spark: SparkSession, source: str, store: str | None = None) -
 def _build(spark: SparkSession, source: str, store: str | None, name: str) -> DataFrame:
     tables = table_store(spark, source, store)
     model = PaymentsModel(spark, source)
-    df = _analysis_table(model, name)
+    df = analysis_table(model, name)
     partition = ["year"]
     return tables.replace(df, name, partition_by=partition)
 
 
-def _analysis_table(model: PaymentsModel, name: str) -> DataFrame:
+def analysis_table(model: PaymentsModel, name: str) -> DataFrame:
+    """The rows of one of the ANALYSIS_TABLES."""
     if name == "state_trans_user":
         return model.state_trans_user().select(*STATE_TRANS_USER.fieldNames())
     if name == "district_transactions":
@@ -219,7 +220,7 @@ def refresh_analysis_tables(spark: SparkSession, source: str, store: str | None
     def rebuild(name: str) -> None:
         inputs = [digests[n] for n in ANALYSIS_INPUTS[name]]
         years = {year: " ".join(d.get(year, "-") for d in inputs) for year in set().union(*inputs)}
-        refresh_years(tables, name, _analysis_table(model, name), years)
+        refresh_years(tables, name, analysis_table(model, name), years)
 
     run_all([lambda n=name: rebuild(n) for name in ANALYSIS_TABLES])
     sizes = [
@@ -254,7 +255,7 @@ def build_id_tables(spark: SparkSession, source: str, store: str | None = None)
     def build(name: str, base: str, schema) -> None:
         declared = with_id(schema)
         tables.create_if_absent(name, declared)
-        rows = _analysis_table(model, base).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = analysis_table(model, base).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         stored = tables.read(name)
         greatest = stored.agg(F.max("id")).first()[0] or 0
         # Counts equal rows on both sides, whatever their order and number.

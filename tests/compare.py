@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -30,6 +30,8 @@ def _norm(v):
         v = v.to_pydatetime()
     if isinstance(v, datetime):
         return v.astimezone(timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, date):  # DuckDB's frames hold dates as timestamps
+        return datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if pd.isna(v) if not isinstance(v, (list, tuple, dict)) else False:
