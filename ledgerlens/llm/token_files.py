@@ -25,7 +25,7 @@ from ledgerlens.llm.range_coder import BLOCK_IDS
 from ledgerlens.llm.tokens import load_tokenizer, word_tokenizer_path
 from ledgerlens.session import ensure_checkpoint_dir
 
-_TOGETHER = 512  # blocks coded in step
+_TOGETHER = 256  # blocks coded in step
 _PIECE = "struct<doc: bigint, key: bigint, start: bigint, length: bigint>"
 _PIECE_ARROW = pa.struct([(n, pa.int64()) for n in ("doc", "key", "start", "length")])
 
