@@ -7,9 +7,10 @@ Similar sets mostly have the same first pair, so a linked pair stays together in
 with a chance of at least 94 %, and several independent trees miss next to none. Branching ends
 where a node is small, and there all sets are compared.
 
-Some nodes hardly shrink, as their sets resemble each other. They are not split further. First all sets are
-compared with some of them, which links most. Later only the sets outside the largest group are
-compared with the whole node, in blocks, so that no task holds a large group and no pairs within it are formed.
+Some nodes hardly shrink, as their sets resemble each other. They are not split further. In the first tree, all
+sets of such a node are compared with some of them, which links most. Then, in every tree, all sets outside the
+node's largest group are compared with the whole node, so no pair of groups is left out. This is done in
+blocks: no task holds a large group, and no pairs within it are formed.
 
 Comparisons use 64-byte sketches. Sets that look alike go to a family, whose links are confirmed on the full sets.
 """
@@ -97,11 +98,12 @@ def branch(sets: DataFrame, trees: range) -> DataFrame:
         rows = join_per_key(rows.select("set", "node", F.col("size").alias("above")), sets, ["set"])
 
 
-def _compared(leaves: DataFrame, groups: DataFrame) -> DataFrame:
+def _compared(leaves: DataFrame, groups: DataFrame, some: bool) -> DataFrame:
     """Deals the leaves' sets to comparisons: rows (leaf, i, j, set, group, asks, asked).
 
     `groups` has the rows (node, root) of sets that are linked already. Sets of one group need no comparison,
-    and leaves with a single group go.
+    and leaves with a single group go. With `some`, a large leaf is compared only with a random block
+    of its sets, else all its groups are compared with each other.
     """
     rows = join_per_key(leaves, groups.withColumnRenamed("node", "set"), ["set"], "left").withColumn("group", F.coalesce("root", "set"))
     rows = pin(rows.drop("root"))
@@ -109,11 +111,11 @@ def _compared(leaves: DataFrame, groups: DataFrame) -> DataFrame:
     rows = join_per_key(rows, main, ["leaf"]).where("main.n < size")
     small = rows.where(F.col("size") <= SMALL).select("leaf", F.lit(0).alias("i"), F.lit(0).alias("j"), "set", "group", F.lit(True).alias("asks"), F.lit(True).alias("asked"))
 
-    # In a large leaf without a group of some size, a random block asks; otherwise all sets outside that group do.
-    large = rows.where(F.col("size") > SMALL).withColumn("loose", F.col("main.n") * 8 < F.col("size"))
-    drawn = F.xxhash64("set", "leaf")
-    asks = F.when(F.col("loose"), F.pmod(drawn, F.ceil(F.col("size") / _BLOCK)) == 0).otherwise(F.col("group") != F.col("main.group"))
-    askers = F.when(F.col("loose"), 1).otherwise(F.ceil((F.col("size") - F.col("main.n")) / _BLOCK)).cast("int")
+    large = rows.where(F.col("size") > SMALL)
+    if some:
+        asks, askers = F.pmod(F.xxhash64("set", "leaf"), F.ceil(F.col("size") / _BLOCK)) == 0, F.lit(1)
+    else:  # the largest group only answers
+        asks, askers = F.col("group") != F.col("main.group"), F.ceil((F.col("size") - F.col("main.n")) / _BLOCK).cast("int")
     large = large.withColumn("asks", asks).withColumn("i", askers).withColumn("j", F.ceil(F.col("size") / _BLOCK).cast("int"))
     own = F.xxhash64("leaf", "set")
     asking = large.where("asks").select("leaf", F.pmod(own, F.col("i")).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.col("j") - 1)).alias("j"),
@@ -232,10 +234,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, trees: int = 4, key: s
     sketch = F.expr(f"unhex(array_join(transform(sequence(0, {ORDERS - 1}), i -> hex(substring(firsts, i * 4 + 1, 1))), ''))")
     sketches = sets.select("set", sketch.alias("sketch"))
     spark = docs.sparkSession
-    links = groups = None
-    for some in (range(1), range(1, trees)):
-        groups = spark.createDataFrame([], "node bigint, root bigint") if groups is None else groups
-        compared = join_per_key(_compared(branch(sets, some), groups), sketches, ["set"])
+    links, groups = None, spark.createDataFrame([], "node bigint, root bigint")
+    first = branch(sets, range(1))
+    for some in (True, False):
+        leaves = first if some else first.where(F.col("size") > SMALL).unionByName(branch(sets, range(1, trees)))
+        compared = join_per_key(_compared(leaves, groups, some), sketches, ["set"])
         compared = compared.select("leaf", "i", "j", "set", "group", "asks", "asked", "sketch").repartition("leaf", "i", "j").sortWithinPartitions("leaf", "i", "j")
         families = pin(compared.mapInArrow(_families, "family bigint, set bigint").distinct())
         wanted = pin(join_per_key(families.select("set").distinct(), sets.select("set", "first"), ["set"]))

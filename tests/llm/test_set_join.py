@@ -44,6 +44,17 @@ def test_components_equal_comparing_all_pairs(spark, copies):
     assert sorted(map(tuple, similar_documents(docs).collect())) == components(rows)
 
 
+def test_copies_among_many_texts_of_one_form(spark):
+    """The texts share most of their words, too few to be linked, so no group holds much of a node."""
+    draw = random.Random(1)
+    form = " ".join(f"f{i}" for i in range(85))
+    own = [[f"v{draw.randrange(10**6)}" for _ in range(16)] for _ in range(900)]
+    texts = [f"{form} {' '.join(words)}" for words in own + [[*words[:-1], "end"] for words in own[:200]]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    assert sorted(map(tuple, similar_documents(docs).collect())) == components(rows)
+
+
 def test_null_and_repeated_keys(spark):
     docs = spark.createDataFrame([(None, "one two three"), (5, "one two three"), (5, "other text here"), (9, "Other text here")], "doc_id bigint, text string")
     assert sorted(r["component_id"] for r in similar_documents(docs).collect()) == [5, 5, 5, 5]
