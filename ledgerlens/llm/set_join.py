@@ -8,7 +8,9 @@ with a chance of at least 94 %, and several independent trees miss next to none.
 where a node is small, and there all sets are compared.
 
 Some nodes hardly shrink, as their sets resemble each other. They are not split further. In the first tree, all
-sets of such a node are compared with some of them, which links most. Then, in every tree, all sets outside the
+sets of such a node are compared with some of them, which links most. The trees find much the same large nodes again and
+again, so nodes that agree in a random member of their largest group become one. Sets then go if too many of their word pairs
+occur in no other set of a large node: nothing can be linked to them. Finally, in every tree, all sets outside the
 node's largest group are compared with the whole node, so no pair of groups is left out. This is done in
 blocks: no task holds a large group, and no pairs within it are formed.
 
@@ -98,6 +100,43 @@ def branch(sets: DataFrame, trees: range) -> DataFrame:
         rows = join_per_key(rows.select("set", "node", F.col("size").alias("above")), sets, ["set"])
 
 
+def _grouped(leaves: DataFrame, groups: DataFrame) -> DataFrame:
+    """The leaves of several groups, each set with its group and the leaf's main one: its size, name and smallest set."""
+    rows = join_per_key(leaves, groups.withColumnRenamed("node", "set"), ["set"], "left").withColumn("group", F.coalesce("root", "set"))
+    rows = pin(rows.drop("root"))
+    main = rows.groupBy("leaf", "group").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("least"))
+    main = main.groupBy("leaf").agg(F.max(F.struct("n", "group", "least")).alias("main"))
+    return join_per_key(rows, main, ["leaf"]).where("main.n < size")
+
+
+def _merged(leaves: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (leaf, set) in which leaves with nearly the same main group are mostly one, so that their sets are compared once.
+
+    Names of sets are random numbers, so two main groups have the same smallest one as often as they have sets in common.
+    """
+    return pin(_grouped(leaves, groups).select(F.col("main.least").alias("leaf"), "set").distinct())
+
+
+def _with_partners(leaves: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
+    """The leaves without the sets that no other set of any of these leaves can be linked to.
+
+    A linked set has `percent` or more of its elements in common with one other set. So a set goes
+    if fewer of them occur in all the others together, and no link is lost.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            data, edges = text_bytes(batch.column(1))
+            yield pa.record_batch([data.view(np.int64), np.repeat(batch.column(0).to_numpy(), np.diff(edges) // 8)], names=["element", "set"])
+
+    wanted = pin(join_per_key(leaves.select("set").distinct(), sets.select("set", "first", "n_shingles"), ["set"]))
+    owners = _elements(docs, wanted, key, text).mapInArrow(run, "element bigint, set bigint")
+    owners = owners.groupBy("element").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("set")).where("n = 1")
+    alone = owners.groupBy("set").agg(F.count(F.lit(1)).alias("alone"))
+    able = join_per_key(wanted, alone, ["set"], "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
+    left = pin(join_per_key(leaves.select("leaf", "set"), able.select("set"), ["set"]))
+    return join_per_key(left, left.groupBy("leaf").agg(F.count(F.lit(1)).alias("size")), ["leaf"]).where("size > 1")
+
+
 def _compared(leaves: DataFrame, groups: DataFrame, some: bool) -> DataFrame:
     """Deals the leaves' sets to comparisons: rows (leaf, i, j, set, group, asks, asked).
 
@@ -105,10 +144,7 @@ def _compared(leaves: DataFrame, groups: DataFrame, some: bool) -> DataFrame:
     and leaves with a single group go. With `some`, a large leaf is compared only with a random block
     of its sets, else all its groups are compared with each other.
     """
-    rows = join_per_key(leaves, groups.withColumnRenamed("node", "set"), ["set"], "left").withColumn("group", F.coalesce("root", "set"))
-    rows = pin(rows.drop("root"))
-    main = rows.groupBy("leaf", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(F.max(F.struct("n", "group")).alias("main"))
-    rows = join_per_key(rows, main, ["leaf"]).where("main.n < size")
+    rows = _grouped(leaves, groups)
     small = rows.where(F.col("size") <= SMALL).select("leaf", F.lit(0).alias("i"), F.lit(0).alias("j"), "set", "group", F.lit(True).alias("asks"), F.lit(True).alias("asked"))
 
     large = rows.where(F.col("size") > SMALL)
@@ -230,14 +266,17 @@ def similar_documents(docs: DataFrame, percent: int = 80, trees: int = 4, key: s
     """
     rows = pin(document_sets(docs, key, text))
     filled = rows.where("n_shingles > 0")
-    sets = pin(filled.groupBy("set").agg(F.min(key).alias("first"), F.max("firsts").alias("firsts")))
+    sets = pin(filled.groupBy("set").agg(F.min(key).alias("first"), F.max("firsts").alias("firsts"), F.max("n_shingles").alias("n_shingles")))
     sketch = F.expr(f"unhex(array_join(transform(sequence(0, {ORDERS - 1}), i -> hex(substring(firsts, i * 4 + 1, 1))), ''))")
     sketches = sets.select("set", sketch.alias("sketch"))
     spark = docs.sparkSession
     links, groups = None, spark.createDataFrame([], "node bigint, root bigint")
-    first = branch(sets, range(1))
+    leaves = first = branch(sets.select("set", "firsts"), range(1))
     for some in (True, False):
-        leaves = first if some else first.where(F.col("size") > SMALL).unionByName(branch(sets, range(1, trees)))
+        if not some:
+            others = branch(sets.select("set", "firsts"), range(1, trees))
+            large = first.unionByName(others).where(F.col("size") > SMALL)
+            leaves = others.where(F.col("size") <= SMALL).unionByName(_with_partners(_merged(large, groups), sets, docs, percent, key, text))
         compared = join_per_key(_compared(leaves, groups, some), sketches, ["set"])
         compared = compared.select("leaf", "i", "j", "set", "group", "asks", "asked", "sketch").repartition("leaf", "i", "j").sortWithinPartitions("leaf", "i", "j")
         families = pin(compared.mapInArrow(_families, "family bigint, set bigint").distinct())

@@ -6,8 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.set_join import similar_documents
+from ledgerlens.llm.set_join import _merged, _with_partners, document_sets, similar_documents
 
 
 def components(rows: list[tuple[int, str | None]]) -> list[tuple]:
@@ -55,6 +56,22 @@ def test_copies_among_many_texts_of_one_form(spark):
     assert sorted(map(tuple, similar_documents(docs).collect())) == components(rows)
 
 
+def test_nodes_that_repeat_are_compared_once(spark):
+    leaves = spark.createDataFrame([(leaf, s, 40) for leaf in (1, 2) for s in range(40)], "leaf bigint, set bigint, size bigint")
+    groups = spark.createDataFrame([(s, 0) for s in range(1, 30)], "node bigint, root bigint")
+    assert _merged(leaves, groups).count() == 40
+
+
+def test_sets_that_nothing_can_be_linked_to_are_not_compared(spark):
+    """The third text has less than half of its word pairs in common with the others."""
+    words = [f"w{i}" for i in range(21)]
+    texts = [words, [*words[:-1], "end"], [*words[:10], *[f"own{i}" for i in range(11)]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    sets = document_sets(docs, "doc_id", "text").withColumnRenamed("doc_id", "first")
+    left = _with_partners(sets.select(F.lit(1).alias("leaf"), "set"), sets, docs, 80, "doc_id", "text")
+    assert sorted(map(tuple, left.join(sets, "set").select("first", "size").collect())) == [(0, 2), (1, 2)]
+
+
 def test_null_and_repeated_keys(spark):
     docs = spark.createDataFrame([(None, "one two three"), (5, "one two three"), (5, "other text here"), (9, "Other text here")], "doc_id bigint, text string")
     assert sorted(r["component_id"] for r in similar_documents(docs).collect()) == [5, 5, 5, 5]
