@@ -1,7 +1,7 @@
 """Writes token ids as compressed blocks and reads them back.
 
 The documents are sorted by key over the partitions, and each partition's ids
-are cut into blocks of 8192. A stored row is one block: its place, its coded ids, the
+are cut into blocks of a million. A stored row is one block: its place, its coded ids, the
 CRC-32 of the ids, and which documents lie in it. Blocks are coded independently,
 so any of them can be read alone. They are stored as Parquet, which Spark writes
 and reads on any file system and commits as a whole.
@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import range_coder
 from ledgerlens.llm.common import read_table, text_of
-from ledgerlens.llm.range_coder import BLOCK_IDS
+from ledgerlens.llm.range_coder import BLOCK_IDS, ROW_IDS
 from ledgerlens.llm.tokens import load_tokenizer, word_tokenizer_path
 from ledgerlens.session import ensure_checkpoint_dir
 
-_TOGETHER = 256  # blocks coded in step
 _PIECE = "struct<doc: bigint, key: bigint, start: bigint, length: bigint>"
 _PIECE_ARROW = pa.struct([(n, pa.int64()) for n in ("doc", "key", "start", "length")])
 
 
+def _coded(ids: np.ndarray) -> list[bytes]:
+    """One block's ids, coded in rows. The last row is filled up with zeros."""
+    return range_coder.encode(np.pad(ids, (0, -len(ids) % ROW_IDS)).reshape(-1, ROW_IDS))
+
+
 def _coded_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, end, part = load_tokenizer(tokenizer), np.uint32(end_id).tobytes(), TaskContext.get().partitionId()
     held, pieces, size, doc, block = [], [], 0, 0, 0
@@ -39,9 +43,7 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int
         ids = np.frombuffer(b"".join(held), "<u4")
         whole = len(ids) if last else len(ids) // BLOCK_IDS * BLOCK_IDS
         if whole:
-            padded = np.zeros(-(-whole // BLOCK_IDS) * BLOCK_IDS, np.int64)
-            padded[:whole] = ids[:whole]
-            coded = range_coder.encode(padded.reshape(-1, BLOCK_IDS))
+            coded = [_coded(ids[i:min(i + BLOCK_IDS, whole)]) for i in range(0, whole, BLOCK_IDS)]
             inside, rest = [[] for _ in coded], []
             for d, key, start, length in pieces:  # cut at the edges of blocks
                 while length:
@@ -56,7 +58,7 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int
             sums = [zlib.crc32(ids[i * BLOCK_IDS:i * BLOCK_IDS + n].tobytes()) for i, n in enumerate(sizes)]
             yield pa.record_batch([
                 pa.array([part] * len(coded), pa.int32()), pa.array(range(block, block + len(coded)), pa.int64()), pa.array(sizes, pa.int64()),
-                pa.array(coded, pa.binary()), pa.array(sums, pa.int64()), pa.array(inside, pa.list_(_PIECE_ARROW)),
+                pa.array(coded, pa.list_(pa.binary())), pa.array(sums, pa.int64()), pa.array(inside, pa.list_(_PIECE_ARROW)),
             ], names=["part", "block", "n_ids", "coded", "crc32", "pieces"])
             held, pieces, size, block = [ids[whole:].tobytes()], rest, len(ids) - whole, block + len(coded)
 
@@ -66,7 +68,7 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int
             held.append(ids)
             pieces.append((doc, key, size, len(ids) // 4))
             size, doc = size + len(ids) // 4, doc + 1
-            if size >= _TOGETHER * BLOCK_IDS:
+            if size >= BLOCK_IDS:
                 yield from flush(last=False)
     yield from flush(last=True)
 
@@ -80,22 +82,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered = source.repartitionByRange("key").sortWithinPartitions("key")
     ordered.mapInArrow(
         lambda batches: _coded_blocks(batches, tokenizer, end_id),
-        f"part int, block bigint, n_ids bigint, coded binary, crc32 bigint, pieces array<{_PIECE}>").write.parquet(path)
+        f"part int, block bigint, n_ids bigint, coded array<binary>, crc32 bigint, pieces array<{_PIECE}>").write.parquet(path)
 
 
 def _decoded_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, _TOGETHER):
-            batch = whole.slice(at, _TOGETHER)
-            rows = range_coder.decode(batch.column("coded").to_pylist(), BLOCK_IDS).astype("<u4")
-            out = []
-            for ids, part, block, n, crc, pieces in zip(rows, *(batch.column(c).to_pylist() for c in ("part", "block", "n_ids", "crc32", "pieces"))):
-                if zlib.crc32(ids[:n].tobytes()) != crc:
-                    raise ValueError(f"block {block} of part {part} is damaged")
-                out += [(part, p["doc"], p["key"], block * BLOCK_IDS + p["start"], p["length"],
-                         zlib.crc32(ids[p["start"]:p["start"] + p["length"]].tobytes())) for p in pieces]
-            columns = zip(*out) if out else [[]] * 6
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["part", "doc", "key", "at", "n", "crc"])
+    for batch in batches:
+        for at in range(batch.num_rows):
+            part, block, n, coded, crc, pieces = (batch.column(c)[at].as_py() for c in ("part", "block", "n_ids", "coded", "crc32", "pieces"))
+            ids = range_coder.decode(coded, ROW_IDS).astype("<u4").ravel()
+            if zlib.crc32(ids[:n]) != crc:
+                raise ValueError(f"block {block} of part {part} is damaged")
+            out = [(part, p["doc"], p["key"], block * BLOCK_IDS + p["start"], p["length"],
+                    zlib.crc32(ids[p["start"]:p["start"] + p["length"]])) for p in pieces]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)], names=["part", "doc", "key", "at", "n", "crc"])
 
 
 def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,14 @@ def test_blocks_round_trip():
     assert sum(map(len, range_coder.encode(np.tile(np.arange(50), (4, 40))))) < 4000
 
 
+def test_rows_learn_from_each_other():
+    row = np.random.default_rng(1).permutation(65536)[:256]
+    ids = np.stack([np.roll(row, i) for i in range(256)])
+    coded = range_coder.encode(ids)
+    assert (range_coder.decode(coded, 256) == ids).all()
+    assert sum(map(len, coded)) < 40_000  # over two bytes an id, if each row had to learn its ids alone
+
+
 def test_files_read_back(spark, tmp_path):
     texts = [None, "", "a b", *[" ".join(f"w{i * j % 97}" for i in range(j * 37)) for j in range(40)], "many words " * 20_000]
     rows = [(1000 - i, t) for i, t in enumerate(texts)]
