@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
+import threading
+import time
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+UNUSED_SECONDS = 5.0  # after which a tokenizer is freed
 _MARK = b"\x01"
 # Small Latin letters, then ASCII marks. In this form a word needs no normalising.
 _PLAIN = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-/:-@\\[-`{-~]*)")
@@ -39,6 +41,7 @@ class WordTokenizer:
         self._before: dict[bytes, bytes] = {}
         self._letters: dict[str, bytes] = {}
         self._marks: dict[str, bytes] = {"": b""}
+        self.last_use = time.monotonic()
         (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         # How the tokenizer writes the bytes of Latin-1 letters in its vocabulary.
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -86,6 +89,7 @@ class WordTokenizer:
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
+        self.last_use = time.monotonic()
         if len(self._known) > self._limit:
             self._known, self._before = {}, self._known
         words = text.split()
@@ -98,7 +102,26 @@ class WordTokenizer:
         return b"".join(map(self._known.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=1)
+_loaded: dict[str, WordTokenizer] = {}
+
+
+def _free_when_unused(path: str) -> None:
+    left = _loaded[path].last_use + UNUSED_SECONDS - time.monotonic()
+    if left <= 0:
+        del _loaded[path]
+    else:
+        timer = threading.Timer(left, _free_when_unused, [path])
+        timer.daemon = True
+        timer.start()
+
+
 def load_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each Python worker, with what it remembers."""
-    return WordTokenizer(path)
+    """One tokenizer for each Python worker, with what it remembers.
+
+    Workers outlive their tasks. One that gets no more texts frees the memory for whatever runs next.
+    """
+    tokenizer = _loaded.get(path)
+    if tokenizer is None:
+        tokenizer = _loaded[path] = WordTokenizer(path)
+        _free_when_unused(path)
+    return tokenizer

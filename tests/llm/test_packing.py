@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import weakref
 import zlib
 
 import numpy as np
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import packing
+from ledgerlens.llm import packing, tokens
 from ledgerlens.llm.tokens import WordTokenizer, word_tokenizer_path
 
 TEXTS = [
@@ -32,6 +34,20 @@ def test_word_by_word_ids(true_ids):
             assert np.frombuffer(tokenizer.ids((text or "").encode()), "<u4").tolist() == ids
 
 
+def test_unused_tokenizer_is_freed(monkeypatch):
+    monkeypatch.setattr(tokens, "UNUSED_SECONDS", 0.5)
+    used = weakref.ref(tokens.load_tokenizer(word_tokenizer_path()))
+    assert used() is tokens.load_tokenizer(word_tokenizer_path())
+    for _ in range(10):
+        tokens.load_tokenizer(word_tokenizer_path()).ids(b"in use")
+        time.sleep(0.1)
+    assert used() is not None
+    end = time.monotonic() + 20
+    while used() is not None and time.monotonic() < end:
+        time.sleep(0.1)
+    assert used() is None
+
+
 def test_pieces_cover_all_documents(spark, true_ids):
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(3, TEXTS[3]), (None, "no key")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("offset", F.lit("clashing name"))
