@@ -41,11 +41,12 @@ def joined_crc32(parts: list[int], last_bytes: int) -> int:
 def token_cells(docs: DataFrame, tokenizer: str, end_id: int, key: str, text: str) -> DataFrame:
     """Each document's number of ids, end id included, and the CRC-32 of each cell of 64 ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = load_tokenizer(tokenizer), end_id.to_bytes(4, "little")
+        # Packing often follows other steps on the same executors, so it takes less memory and more time.
+        encoder, end = load_tokenizer(tokenizer, 150_000, 1 << 21), end_id.to_bytes(4, "little")
         for batch in batches:
             sizes, cells = [], []
-            for t in batch.column(1):
-                ids = memoryview(encoder.ids(t.as_py()) + end)
+            for ids in encoder.encode(batch.column(1)):
+                ids = memoryview(ids + end)
                 sizes.append(len(ids) // 4)
                 cells.append([zlib.crc32(ids[i:i + 4 * CELL]) for i in range(0, len(ids), 4 * CELL)])
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(cells, pa.list_(pa.int64()))],

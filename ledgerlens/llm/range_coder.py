@@ -103,18 +103,24 @@ class _Counts:
         return tables
 
     def find(self, tables: list[np.ndarray], ids: np.ndarray, pair: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The longest context in which each id is found, and the id's entry there."""
-        order, entry = np.full(len(ids), 3), ids * (1 + _IDS) | 1 << 36
-        left = np.arange(len(ids))
-        for k, table in enumerate(tables):
-            if len(left) and len(self.keys[k]):
-                wanted = ids[left] if k == 2 else (pair, last)[k][left] << 16 | ids[left]
-                place = table.take(_mixed(wanted))
-                known = self.keys[k].take(place) == wanted
-                found = left[known]
-                order[found], entry[found] = k, self.entries[k].take(place[known])
-                left = left[~known]
-        return order, entry
+        """Start and width of each id's part of the range, in the longest context in which it is found."""
+        starts, widths = np.empty((2, len(ids)), np.int64)
+        left, start = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for order, slot in enumerate((pair, last, np.zeros_like(last))):
+            if not len(self.keys[order]):
+                continue
+            slot = slot.take(left)
+            context = self.known[order].take(slot)
+            width = ((1 << _SCALE) - start) * (context >> 45) >> 12
+            wanted = slot << 16 | ids.take(left)
+            place = tables[order].take(_mixed(wanted))
+            known = self.keys[order].take(place) == wanted
+            at, rest = np.flatnonzero(known), np.flatnonzero(~known)
+            found = left.take(at)
+            starts[found], widths[found] = _part(self.entries[order].take(place.take(at)), start.take(at), width.take(at), _size(context.take(at)))
+            left, start = left.take(rest), (start + width).take(rest)
+        starts[left], widths[left] = _part(ids.take(left) * (1 + _IDS) | 1 << 36, start, (1 << _SCALE) - start, _IDS)
+        return starts, widths
 
 
 def _size(context: np.ndarray) -> np.ndarray:
@@ -159,10 +165,7 @@ def encode(ids: np.ndarray) -> list[bytes]:
         tables = counts.by_id()
         for at in range(a, b, 8):  # bounds the memory of one round
             here, pair, last = (x[at:min(at + 8, b)].ravel() for x in (ids, pairs, lasts))
-            order, entry = counts.find(tables, here, pair, last)
-            chosen = order * len(here) + np.arange(len(here))
-            start, share, context = (x.take(chosen) for x in counts.split(pair, last))
-            start, share = (x.astype(np.uint64).reshape(-1, rows) for x in _part(entry, start, share, _size(context)))
+            start, share = (x.astype(np.uint64).reshape(-1, rows) for x in counts.find(tables, here, pair, last))
             for first, part in zip(start, share):
                 unit = width >> np.uint64(_SCALE)
                 low += unit * first

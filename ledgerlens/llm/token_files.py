@@ -63,8 +63,8 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int
             held, pieces, size, block = [ids[whole:].tobytes()], rest, len(ids) - whole, block + len(coded)
 
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encoder.ids(text.as_py()) + end
+        for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+            ids += end
             held.append(ids)
             pieces.append((doc, key, size, len(ids) // 4))
             size, doc = size + len(ids) // 4, doc + 1

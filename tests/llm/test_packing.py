@@ -8,6 +8,7 @@ import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,6 +35,20 @@ def test_word_by_word_ids(true_ids):
             assert np.frombuffer(tokenizer.ids((text or "").encode()), "<u4").tolist() == ids
 
 
+def test_words_of_many_texts_are_looked_up_together(true_ids):
+    tokenizer = WordTokenizer(word_tokenizer_path(), cache_words=500, slice_bytes=2000)
+    texts = pa.array([(t or "").encode() for t in TEXTS], pa.binary())
+    for start in (0, 3):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(texts[start:])] == true_ids[start:]
+
+    learnt = []
+    tokenizer = WordTokenizer(word_tokenizer_path())
+    learn = tokenizer._learn
+    tokenizer._learn = lambda words: learnt.append(sorted(words)) or learn(words)
+    list(tokenizer.encode(pa.array([b"Some words", b"words, some", b"WORDS..."], pa.binary())))
+    assert learnt == [[b"", b",", b"...", b"some", b"words"]]
+
+
 def test_unused_tokenizer_is_freed(monkeypatch):
     monkeypatch.setattr(tokens, "UNUSED_SECONDS", 0.5)
     used = weakref.ref(tokens.load_tokenizer(word_tokenizer_path()))
